@@ -81,8 +81,10 @@ def snap_pings(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: f
                 .withColumn("_metric", geo.metric_segment_distance(px, py, *seg_args))
                 .groupBy(*ping_cols, "edge_seq_num")
                 .agg(F.min("_planar").alias("_planar"), F.min("_metric").alias("_metric")))
-    candidate = F.when(F.col("_planar") <= F.lit(r),
-                       F.struct(F.ceil("_metric").cast("double").alias("dist_meters"), "edge_seq_num"))
+    # Rounding to a micrometre first keeps float noise from lifting an exact 0 m
+    # (a ping on a vertex shared by two edges) to 1 m on one edge only.
+    dist = F.ceil(F.round("_metric", 6)).cast("double")
+    candidate = F.when(F.col("_planar") <= F.lit(r), F.struct(dist.alias("dist_meters"), "edge_seq_num"))
     best = (per_edge.groupBy(*ping_cols).agg(F.min(candidate).alias("_best"))
             .select(*ping_cols, F.col("_best.edge_seq_num").alias("_edge"),
                     F.col("_best.dist_meters").alias("dist_meters")))
