@@ -47,21 +47,39 @@ def edge_segment_cells(edges: DataFrame, pad_deg: float, cell_deg: float) -> Dat
             .withColumn("cy", F.explode(cells(F.least("ay", "by"), F.greatest("ay", "by")))))
 
 
-def snap_pings(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: float = 50.0,
-               conversion: geo.DegreeConversion = CONVERSION, keep_trip: bool = False) -> DataFrame:
-    """Snap every ping of a known trip to the nearest edge of its trip's shape.
+# Edge numbers and whole-metre distances are packed into one long so the
+# nearest-edge choice is a plain min() over a fixed-width value (hash aggregation,
+# no sorting): the distance takes the high bits, the edge number the low 32 bits.
+_EDGE_BITS = 32
+
+
+def _pack(dist: F.Column, edge: F.Column) -> F.Column:
+    return F.shiftleft(dist.cast("long"), _EDGE_BITS) + edge.cast("long")
+
+
+def _unpack_dist(key: F.Column) -> F.Column:
+    return F.shiftright(key, _EDGE_BITS).cast("double")
 
-    Candidates are edges whose line lies within ``radius_m * mrad`` degrees
-    (planar, inclusive).  ``dist_meters`` is the ceiling of the ellipsoidal
-    distance to the edge; the least wins, ties by smaller edge_seq_num.  A ping
-    without candidates keeps a row with NULL edge columns.
+
+def _unpack_edge(key: F.Column) -> F.Column:
+    return key.bitwiseAND(F.lit((1 << _EDGE_BITS) - 1))
+
+
+def nearest_edges(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: float = 50.0,
+                  conversion: geo.DegreeConversion = CONVERSION) -> DataFrame:
+    """Per ping of a known trip: the chosen edge_seq_num and dist_meters (NULL when none).
+
+    Candidates are edges of the trip's shape whose line lies within
+    ``radius_m * mrad`` degrees (planar, inclusive).  ``dist_meters`` is the
+    ceiling of the ellipsoidal distance to the edge; the least wins, ties by
+    smaller edge_seq_num.
 
     Plan: a grid equi-join on (shape, cell) replaces the distance test's nested
     loop.  Segments are registered with a pad of r * m2lat / m2lon, since the
     segment nearest in metres can lie farther than r in degrees.  The join is a
     left join, so unmatched pings survive without a second pass over the pings.
-    Both aggregations group by the ping's own (shape, cell), which the join is
-    already partitioned on.
+    Both aggregations are hash aggregations grouped by the ping itself, so with
+    the network side broadcast they run in the pings' own partitioning.
     """
     r = radius_m * conversion.mrad
     pad = r * conversion.m2lat / conversion.m2lon
@@ -76,48 +94,77 @@ def snap_pings(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: f
                & (p["pcy"] == segs["cy"]), "left")
     px, py = F.col("lon"), F.col("lat")
     seg_args = (F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    ping_cols = ["run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id", "pcx", "pcy"]
+    ping_cols = ["run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id"]
     per_edge = (j.withColumn("_planar", geo.planar_segment_distance(px, py, *seg_args))
                 .withColumn("_metric", geo.metric_segment_distance(px, py, *seg_args))
                 .groupBy(*ping_cols, "edge_seq_num")
                 .agg(F.min("_planar").alias("_planar"), F.min("_metric").alias("_metric")))
     # Rounding to a micrometre first keeps float noise from lifting an exact 0 m
     # (a ping on a vertex shared by two edges) to 1 m on one edge only.
-    dist = F.ceil(F.round("_metric", 6)).cast("double")
-    candidate = F.when(F.col("_planar") <= F.lit(r), F.struct(dist.alias("dist_meters"), "edge_seq_num"))
-    best = (per_edge.groupBy(*ping_cols).agg(F.min(candidate).alias("_best"))
-            .select(*ping_cols, F.col("_best.edge_seq_num").alias("_edge"),
-                    F.col("_best.dist_meters").alias("dist_meters")))
+    dist = F.ceil(F.round("_metric", 6))
+    candidate = F.when(F.col("_planar") <= F.lit(r), _pack(dist, F.col("edge_seq_num")))
+    best = per_edge.groupBy(*ping_cols).agg(F.min(candidate).alias("_best"))
+    return best.select(*ping_cols, _unpack_edge(F.col("_best")).alias("edge_seq_num"),
+                       _unpack_dist(F.col("_best")).alias("dist_meters"))
+
+
+def _with_edge_attrs(rows: DataFrame, edges: DataFrame, how: str = "left") -> DataFrame:
     attrs = edges.select(*[F.col(c).alias(f"_e_{c}") for c in EDGE_ATTRS])
-    out = best.join(attrs, (best["trip_shape_id"] == attrs["_e_shape_id"])
-                    & (best["_edge"] == attrs["_e_edge_seq_num"]), "left")
-    cols = (["run_id", *RUN_KEY, "datetime", "deviation"]
+    return rows.join(attrs, (rows["trip_shape_id"] == attrs["_e_shape_id"])
+                     & (rows["edge_seq_num"] == attrs["_e_edge_seq_num"]), how)
+
+
+def _matched_columns(extra: list[str]) -> list:
+    return (["run_id", *RUN_KEY, "datetime", "deviation"]
             + [F.col(f"_e_{c}").alias(c) for c in EDGE_ATTRS]
-            + ["dist_meters", F.lit(0).alias("interp")])
-    if keep_trip:
-        cols += ["trip_shape_id", "route_id"]
-    return out.select(*cols)
+            + ["dist_meters", "interp", *extra])
 
 
-def fill_edge_gaps(snapped: DataFrame, edges: DataFrame, keep_trip: bool = False) -> DataFrame:
-    """Rows for the edges a run skipped between two consecutive snapped pings.
+def snap_pings(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: float = 50.0,
+               conversion: geo.DegreeConversion = CONVERSION, keep_trip: bool = False) -> DataFrame:
+    """Every ping of a known trip with its nearest edge's attributes (interp = 0).
+
+    A ping without candidates keeps a row with NULL edge columns.
+    """
+    near = nearest_edges(pings, trips, edges, radius_m, conversion).withColumn("interp", F.lit(0))
+    extra = ["trip_shape_id", "route_id"] if keep_trip else []
+    return _with_edge_attrs(near, edges).select(*_matched_columns(extra))
+
+
+def snapped_and_filled(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: float = 50.0,
+                       conversion: geo.DegreeConversion = CONVERSION) -> DataFrame:
+    """Snapped rows plus the edges each run skipped, from one pass over each run.
 
     Per run, ordered by time, a ping on edge e followed by a ping on edge f > e + 1
-    emits every edge strictly between, stamped with the earlier ping's time and
-    deviation.  Nothing is emitted when either ping is unmatched or the bus moves
-    back.  The window is per run, a bounded group.
+    also emits every edge strictly between, stamped with the earlier ping's time
+    and deviation (interp = 1, dist_meters NULL).  Nothing is filled when either
+    ping is unmatched or the bus moves back.  One window per run feeds both kinds
+    of row, so the snapped rows are computed once.
     """
     w = Window.partitionBy(*RUN_KEY).orderBy("datetime")
-    extra = ["trip_shape_id", "route_id"] if keep_trip else []
-    gaps = (snapped.withColumn("_next", F.lead("edge_seq_num").over(w))
-            .where(F.col("edge_seq_num").isNotNull() & F.col("_next").isNotNull()
-                   & (F.col("_next") > F.col("edge_seq_num") + 1))
-            .select("run_id", *RUN_KEY, "datetime", "deviation", F.col("shape_id").alias("_shape"), *extra,
-                    F.explode(F.sequence(F.col("edge_seq_num") + 1, F.col("_next") - 1)).alias("_e")))
-    attrs = edges.select(*EDGE_ATTRS)
-    filled = gaps.join(attrs, (gaps["_shape"] == attrs["shape_id"]) & (gaps["_e"] == attrs["edge_seq_num"]))
-    return filled.select("run_id", *RUN_KEY, "datetime", "deviation", *EDGE_ATTRS,
-                         F.lit(None).cast("double").alias("dist_meters"), F.lit(1).alias("interp"), *extra)
+    near = (nearest_edges(pings, trips, edges, radius_m, conversion)
+            .withColumn("_next", F.lead("edge_seq_num").over(w)))
+    nxt = F.col("_next")
+    e = F.col("edge_seq_num")
+    gap = F.when(e.isNotNull() & nxt.isNotNull() & (nxt > e + 1), F.sequence(e + 1, nxt - 1))
+    own = F.array(F.struct(e.alias("e"), F.lit(0).alias("i"), F.col("dist_meters").alias("d")))
+    filled = F.transform(F.coalesce(gap, F.array().cast("array<bigint>")),
+                         lambda x: F.struct(x.alias("e"), F.lit(1).alias("i"), F.lit(None).cast("double").alias("d")))
+    rows = (near.select("run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id",
+                        F.explode(F.concat(own, filled)).alias("_r"))
+            .select("run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id",
+                    F.col("_r.e").alias("edge_seq_num"), F.col("_r.i").alias("interp"),
+                    F.col("_r.d").alias("dist_meters")))
+    joined = _with_edge_attrs(rows, edges)
+    # A filled edge number that the shape lacks gives no row.
+    return (joined.where((F.col("interp") == 0) | F.col("_e_edge_seq_num").isNotNull())
+            .select(*_matched_columns(["trip_shape_id", "route_id"])))
+
+
+def fill_edge_gaps(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m: float = 50.0) -> DataFrame:
+    """Only the filled rows: edges a run must have driven between two snapped pings."""
+    return (snapped_and_filled(pings, trips, edges, radius_m).where(F.col("interp") == 1)
+            .drop("trip_shape_id", "route_id"))
 
 
 def add_trip_progress(rows: DataFrame, lengths: DataFrame) -> DataFrame:
@@ -147,9 +194,7 @@ def match_runs(pings: DataFrame, trips: DataFrame, edges: DataFrame, lengths: Da
     One lazy plan over all runs; the matcher never loops over shapes, routes or
     runs on the driver.  Matching any grouping of runs gives the same rows.
     """
-    snapped = snap_pings(pings, trips, edges, radius_m, keep_trip=True)
-    filled = fill_edge_gaps(snapped, edges, keep_trip=True)
-    rows = snapped.unionByName(filled)
+    rows = snapped_and_filled(pings, trips, edges, radius_m)
     return add_trip_progress(rows, lengths).select(*MATCHED_COLUMNS, "route_id", "trip_dist_pct",
                                                    "trip_dist_once")
 

@@ -26,12 +26,16 @@ def position_ingest(reports: DataFrame) -> DataFrame:
     """One stored ping per distinct ping key, valued from its earliest poll.
 
     A report repeats over consecutive polls and may return, arrive late or twice;
-    all copies collapse onto the copy with the smallest ``poll_id``.  The grouping
-    runs with map-side partial aggregation, so repeats shrink before the shuffle.
-    Rows with a NULL key field are not stored (see ``report_quarantine``).
+    all copies collapse onto the copy with the smallest ``poll_id``.  Rows with a
+    NULL key field are not stored (see ``report_quarantine``).
     """
     keyed = reports.where(" AND ".join(f"{c} IS NOT NULL" for c in PING_KEY))
-    first = (keyed.groupBy(*PING_KEY)
+    # Copies of a report are usually identical apart from the poll: a hash
+    # aggregation on all report columns collapses them map-side first.
+    copies = keyed.groupBy(*PING_KEY, *_REPORT_VALUES).agg(F.min("poll_id").alias("poll_id"))
+    # What remains is hash-partitioned by run, so every per-run step downstream
+    # (snapping, gap filling, progress windows) reuses this one layout.
+    first = (copies.repartition(*RUN_KEY).groupBy(*PING_KEY)
              .agg(F.min_by(F.struct(*_REPORT_VALUES), F.col("poll_id")).alias("v")))
     return first.select(
         run_id().alias("run_id"),

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from buslag.operators import delay, layers, matching, network, positions, shapes
 from buslag.sources import payloads, traces
+from buslag.session import broadcast_if_small
 from buslag.sources.tables import Sources
 
 ROUTE_DEFAULT = "80"
 PENDING_SLICE = ("2026-03-04 15:30:00", "2026-03-04 19:30:00")
 STREET_DEFAULT = "Juniper St NW"
+# Largest matched edge table broadcast to every task (rows of about 300 bytes).
+EDGE_BROADCAST_ROWS = 200_000
 
 
 class TransitData(Sources):
@@ -59,7 +62,14 @@ class TransitData(Sources):
 
     @cached_property
     def edges(self) -> DataFrame:
-        return network.edge_span_build(self.imported_edges, self.edge_spans)
+        """The matched edge table, broadcast when its row count is within bounds.
+
+        It grows with the street network, not with the pings.  Without the hint the
+        planner cannot size it (it is derived from JSON through joins) and would
+        shuffle the pings to meet it.
+        """
+        return broadcast_if_small(network.edge_span_build(self.imported_edges, self.edge_spans),
+                                  EDGE_BROADCAST_ROWS)
 
     @cached_property
     def snapped(self) -> DataFrame:
@@ -260,7 +270,7 @@ def snap_pings(spark, data_dir):
 
 def fill_edge_gaps(spark, data_dir):
     d = _data(spark, data_dir)
-    return matching.fill_edge_gaps(d.snapped, d.edges)
+    return matching.fill_edge_gaps(d.pings, d.reduced_trips, d.edges)
 
 
 def match_runs(spark, data_dir):

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at run time; wall-clock times carry no zone, so the session
@@ -63,3 +64,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    A reliable checkpoint under ``spark.checkpoint.dir`` survives the loss of an
+    executor, unlike a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is the size check; a larger table is left to a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
