@@ -123,18 +123,23 @@ def shape_simplify(lines: DataFrame, tolerance_m: float = 15.0,
             .withColumn("n_points", F.size("the_geom_simple").cast("int")))
 
 
-def shape_prep(shapes: DataFrame, stops: DataFrame, conversion: geo.DegreeConversion = CONVERSION) -> DataFrame:
-    """Stop-free shape lines and their simplified form, as sent to the matcher."""
-    kept = shapes_without_stops(shapes, stops, conversion=conversion).select(
-        "shape_id", "shape_pt_sequence",
-        F.struct(F.col("shape_pt_lon").cast("double").alias("lon"),
-                 F.col("shape_pt_lat").cast("double").alias("lat")).alias("p"))
-    lines = lines_from_points(kept)
-    tol = 15.0 * conversion.mrad
+def prepared_lines(kept: DataFrame, tolerance_m: float = 15.0,
+                   conversion: geo.DegreeConversion = CONVERSION) -> DataFrame:
+    """Lines of kept shape points with their simplified form."""
+    pts = kept.select("shape_id", "shape_pt_sequence",
+                      F.struct(F.col("shape_pt_lon").cast("double").alias("lon"),
+                               F.col("shape_pt_lat").cast("double").alias("lat")).alias("p"))
+    lines = lines_from_points(pts)
+    tol = tolerance_m * conversion.mrad
     return lines.select("shape_id", "the_geom", simplify_line(F.col("the_geom"), tol).alias("the_geom_simple"),
                         "n_points")
 
 
+def shape_prep(shapes: DataFrame, stops: DataFrame, conversion: geo.DegreeConversion = CONVERSION) -> DataFrame:
+    """Stop-free shape lines and their simplified form, as sent to the matcher."""
+    return prepared_lines(shapes_without_stops(shapes, stops, conversion=conversion), conversion=conversion)
+
+
 def shape_chunks(lines: DataFrame, size: int = 90) -> DataFrame:
     """Cut lines into request-sized chunks overlapping by one point.
 

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 from buslag import schemas
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, lenient: bool = False) -> DataFrame:
     """Bind columns by name, cast to the declared type, add absent columns as typed NULLs.
 
     Extra columns are dropped.  Matching is case-insensitive, like the schedule loader.
+    With ``lenient`` a value that does not convert becomes NULL instead of failing.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
@@ -25,7 +26,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif df.schema[src].dataType == field.dataType:
             cols.append(F.col(src).alias(field.name))
         else:
-            cols.append(F.col(src).cast(field.dataType).alias(field.name))
+            cast = F.col(src).try_cast(field.dataType) if lenient else F.col(src).cast(field.dataType)
+            cols.append(cast.alias(field.name))
     return df.select(*cols)
 
 
