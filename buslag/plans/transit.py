@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.operators import delay, layers, matching, network, positions, shapes
+from buslag.operators import delay, layers, mapmatch, matching, network, positions, shapes
 from buslag.sources import payloads, traces
 from buslag.session import broadcast_if_small
 from buslag.sources.tables import Sources
@@ -375,3 +375,9 @@ def route_layers(spark, data_dir):
 def road_trajectories(spark, data_dir):
     d = _data(spark, data_dir)
     return layers.road_trajectories(d.matched, d.pings, d.roads, STREET_DEFAULT)
+
+
+def shape_map_match(spark, data_dir):
+    """Planned shapes snapped offline to paths over the road network, as edges."""
+    d = _data(spark, data_dir)
+    return mapmatch.shape_map_match(d.shape_lines, d.roads)
