@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from buslag.operators import delay, layers, mapmatch, matching, network, positions, shapes
 from buslag.sources import payloads, traces
-from buslag.session import broadcast_if_small
+from buslag.session import broadcast_if_small, materialize
 from buslag.sources.tables import Sources
 
 ROUTE_DEFAULT = "80"
@@ -62,14 +62,16 @@ class TransitData(Sources):
 
     @cached_property
     def edges(self) -> DataFrame:
-        """The matched edge table, broadcast when its row count is within bounds.
+        """The matched edge table, computed once and broadcast when its row count is
+        within bounds.
 
-        It grows with the street network, not with the pings.  Without the hint the
-        planner cannot size it (it is derived from JSON through joins) and would
-        shuffle the pings to meet it.
+        It grows with the street network, not with the pings, and several steps of a
+        plan read it, so it is checkpointed once.  Without the hint the planner cannot
+        size it (it is derived from JSON through joins) and would shuffle the pings to
+        meet it.
         """
-        return broadcast_if_small(network.edge_span_build(self.imported_edges, self.edge_spans),
-                                  EDGE_BROADCAST_ROWS)
+        built = materialize(network.edge_span_build(self.imported_edges, self.edge_spans))
+        return broadcast_if_small(built, EDGE_BROADCAST_ROWS)
 
     @cached_property
     def snapped(self) -> DataFrame:
