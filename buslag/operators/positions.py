@@ -86,9 +86,10 @@ def latest_positions(pings: DataFrame) -> DataFrame:
 def poll_rows(reports: DataFrame) -> DataFrame:
     """Reports with copies inside one poll removed (a vehicle appears once per poll).
 
-    Hash-partitioning by poll lets every later per-poll step reuse this layout.
+    The dedup hashes on (poll, vehicle), so even an oversized poll spreads over
+    many tasks; per-poll counts afterwards aggregate map-side first.
     """
-    return reports.repartition("poll_id").dropDuplicates(["poll_id", "vehicle_id"])
+    return reports.dropDuplicates(["poll_id", "vehicle_id"])
 
 
 def previous_polls(polls: DataFrame, bucket: int = 4096) -> DataFrame:

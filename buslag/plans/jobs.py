@@ -101,8 +101,10 @@ def edge_build_job(spark: SparkSession, responses: DataFrame, roads: DataFrame,
     spans and the edges-with-spans table that ping matching reads."""
     parsed = traces.parse_responses(responses)
     failed = parsed.groupBy("shape_id").agg(F.max("has_edges").alias("ok")).where(~F.col("ok"))
-    for row in failed.select("shape_id").collect():
-        log.warning("shape %s: no stored response has edges", row.shape_id)
+    n_failed = failed.count()
+    if n_failed:
+        sample = [r.shape_id for r in failed.orderBy("shape_id").limit(20).collect()]
+        log.warning("%s shapes have no stored response with edges, e.g. %s", n_failed, sample)
     write_table(traces.trace_shape_decode(responses), os.path.join(out, "matched_shape"))
     write_table(traces.trace_points_parse(responses), os.path.join(out, "matched_point"))
     write_table(traces.shape_match_import(responses), os.path.join(out, "matched_ways"))

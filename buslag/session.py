@@ -47,10 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     without the setting gets a fresh private folder, which is then recorded in
     the session so every job of the run agrees on it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):

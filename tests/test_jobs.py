@@ -60,3 +60,23 @@ def test_gtfs_csv_load(spark, data_root):
     assert sorted(tuple(r) for r in reduced.collect()) == sorted(tuple(r) for r in want.collect())
     shapes_loaded = spark.read.parquet(os.path.join(out, "shapes"))
     assert dict(shapes_loaded.dtypes)["shape_pt_lat"] == "decimal(10,6)"
+
+
+def test_shape_and_layer_exports(spark, data_root):
+    d = TransitData(spark, os.path.join(data_root, "sf0.01"))
+    out = tempfile.mkdtemp(prefix="exports-")
+    jobs.shape_prep_job(spark, d.shapes, d.stops, out)
+    lines = spark.read.parquet(os.path.join(out, "shape_stops_removed_line"))
+    assert lines.count() == spark.read.parquet(os.path.join(out, "shapes_stops_removed")).select(
+        "shape_id").distinct().count()
+    jobs.matcher_requests_job(d.shape_lines, os.path.join(out, "requests"))
+    req = spark.read.json(os.path.join(out, "requests"))
+    assert req.count() == d.shape_lines.selectExpr("sum(CASE WHEN n_points <= 90 THEN 1 "
+                                                   "ELSE 1 + ceil((n_points - 90) / 90) END)").first()[0]
+    jobs.bus_layer_export_job(d.bus_layer, os.path.join(out, "bus_layer"))
+    import json
+    fc = json.loads(spark.read.text(os.path.join(out, "bus_layer")).first().value)
+    ranks = [f["properties"]["way_id"] for f in fc["features"]]
+    want = [r.way_id for r in __import__("buslag.operators.network", fromlist=["x"]).nearest_roads(
+        d.bus_layer).orderBy("rank").collect()]
+    assert ranks == want
