@@ -89,10 +89,9 @@ def degree_conversion(origin: tuple[float, float] = REFERENCE_ORIGIN) -> DegreeC
     )
 
 
-def point(lon, lat) -> Column:
+def point(lon: Column, lat: Column) -> Column:
     """Point struct from two numeric columns (decimal input becomes double)."""
-    return F.struct(F.col(lon).cast("double").alias("lon") if isinstance(lon, str) else lon.cast("double").alias("lon"),
-                    F.col(lat).cast("double").alias("lat") if isinstance(lat, str) else lat.cast("double").alias("lat"))
+    return F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat"))
 
 
 def metres_per_degree(lat: Column) -> tuple[Column, Column]:

@@ -25,6 +25,24 @@ def time_slice(df: DataFrame, start=None, end=None, col: str = "datetime") -> Da
     return df
 
 
+def key_slice(df: DataFrame, not_null: tuple[str, ...] = (), **equals) -> DataFrame:
+    """Rows whose columns equal the given values (a list or tuple means any of them),
+    optionally also dropping rows with NULL in ``not_null`` columns."""
+    for col, value in equals.items():
+        df = df.where(F.col(col).isin(list(value)) if isinstance(value, (list, tuple, set))
+                      else F.col(col) == value)
+    for col in not_null:
+        df = df.where(F.col(col).isNotNull())
+    return df
+
+
+def peak_slice(df: DataFrame, day: str, period: str, col: str = "datetime") -> DataFrame:
+    """Rows of one rush period ('am' or 'pm') of one day, both ends inclusive."""
+    bounds = {name: (t0, t1) for name, t0, t1 in PEAK_PERIODS}
+    t0, t1 = bounds[period]
+    return time_slice(df, f"{day} {t0}", f"{day} {t1}", col)
+
+
 def way_deviation_change(matched: DataFrame, start=DEFAULT_SLICE[0], end=DEFAULT_SLICE[1]) -> DataFrame:
     """Deviation gained by each run across each road span it drove in the slice.
 
@@ -80,7 +98,7 @@ def peak_way_hotspots(matched: DataFrame, roads: DataFrame, day: str = "2026-03-
     """The span ranking computed separately for each rush period of one day."""
     parts = []
     for name, t0, t1 in periods:
-        changes = way_deviation_change(matched, f"{day} {t0}", f"{day} {t1}")
+        changes = way_deviation_change(time_slice(matched, f"{day} {t0}", f"{day} {t1}"), None, None)
         parts.append(span_line(roads, span_gains(changes)).select(
             F.lit(name).alias("period"), *SPAN, "avg_deviation_change", "n_runs", "the_geom"))
     out = parts[0]

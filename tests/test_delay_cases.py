@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buslag.operators import delay
@@ -86,8 +87,7 @@ def test_mean_rounds_halves_away_from_zero(spark):
 
 def test_headways_order_runs_per_span_across_days(spark):
     data = [(1, "a", 0), (2, "b", 3), (3, "c", 60 * 24)]
-    m = rows(spark, [(t, v, mins, 0.0, 10, 0, 1, 0) for t, v, mins in data]).withColumn(
-        "route_id", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("r"))
+    m = rows(spark, [(t, v, mins, 0.0, 10, 0, 1, 0) for t, v, mins in data]).withColumn("route_id", F.lit("r"))
     h = {r.scheduled_trip_id: r.headway_s for r in delay.headways(m).collect()}
     assert h == {1: None, 2: 180.0, 3: (60 * 24 - 3) * 60.0}
     b = delay.bus_bunching(delay.headways(m)).collect()[0]

@@ -1,11 +1,12 @@
 """Table-writing jobs: reruns add nothing, split input gives the same tables."""
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from buslag.operators import positions
+from buslag.operators import network, positions
 from buslag.plans import jobs
 from buslag.plans.transit import TransitData
 
@@ -74,9 +75,7 @@ def test_shape_and_layer_exports(spark, data_root):
     assert req.count() == d.shape_lines.selectExpr("sum(CASE WHEN n_points <= 90 THEN 1 "
                                                    "ELSE 1 + ceil((n_points - 90) / 90) END)").first()[0]
     jobs.bus_layer_export_job(d.bus_layer, os.path.join(out, "bus_layer"))
-    import json
     fc = json.loads(spark.read.text(os.path.join(out, "bus_layer")).first().value)
     ranks = [f["properties"]["way_id"] for f in fc["features"]]
-    want = [r.way_id for r in __import__("buslag.operators.network", fromlist=["x"]).nearest_roads(
-        d.bus_layer).orderBy("rank").collect()]
+    want = [r.way_id for r in network.nearest_roads(d.bus_layer).orderBy("rank").collect()]
     assert ranks == want

@@ -8,7 +8,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from buslag.functions import geo
 from buslag.operators import matching

@@ -1,9 +1,8 @@
 """Shapes, chunks, polyline decoding and payload parsing on made-up rows."""
 
+import datetime
 import random
 
-from pyspark.sql import functions as F
-
 from buslag.operators import shapes
 from buslag.sources import payloads, traces
 
@@ -73,7 +72,7 @@ def test_polyline_round_trip(spark):
         deltas += [ilat - prev[0], ilon - prev[1]]
         prev = (ilat, ilon)
     body = '{"shape": "%s", "edges": []}' % _encode(deltas).replace("\\", "\\\\")
-    when = __import__("datetime").datetime(2026, 3, 1)
+    when = datetime.datetime(2026, 3, 1)
     df = spark.createDataFrame([("x", when, body)], "shape_id string, requested_at timestamp_ntz, body string")
     got = traces.trace_shape_decode(df).orderBy("shape_seq_num").collect()
     assert [(r.lon, r.lat) for r in got] == pts
