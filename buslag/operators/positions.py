@@ -92,12 +92,17 @@ def poll_rows(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(["poll_id", "vehicle_id"])
 
 
-def previous_polls(polls: DataFrame, bucket: int = 4096) -> DataFrame:
+def previous_polls(polls: DataFrame, bucket: int | None = 4096) -> DataFrame:
     """Map each poll_id to the greatest smaller poll_id present (NULL for the first).
 
     Poll ids are cut into fixed ranges so that the ordering work is spread over
     many tasks; only the per-range maxima, a tiny table, are ordered globally.
+    ``bucket=None`` orders the ids in one step, for inputs holding few polls such
+    as a stream's micro-batch.
     """
+    if bucket is None:
+        ids = polls.select("poll_id").distinct()
+        return ids.withColumn("prev_poll_id", F.lag("poll_id").over(Window.orderBy("poll_id")))
     ids = polls.select("poll_id").distinct().withColumn("_b", F.floor(F.col("poll_id") / bucket))
     in_bucket = ids.withColumn("_prev", F.lag("poll_id").over(Window.partitionBy("_b").orderBy("poll_id")))
     bucket_max = (ids.groupBy("_b").agg(F.max("poll_id").alias("_bmax"))
@@ -106,14 +111,14 @@ def previous_polls(polls: DataFrame, bucket: int = 4096) -> DataFrame:
             .select("poll_id", F.coalesce("_prev", "_carry").alias("prev_poll_id")))
 
 
-def mark_new(rows: DataFrame) -> DataFrame:
+def mark_new(rows: DataFrame, bucket: int | None = 4096) -> DataFrame:
     """Flag each poll row that is new by the one-poll rule.
 
     A row is new unless the previous poll present holds a row with the same
     (scheduled_trip_id, vehicle_id, datetime), NULLs comparing equal.  Rows are
     unique per (poll_id, vehicle_id), so each row meets at most one earlier row.
     """
-    prev = previous_polls(rows)
+    prev = previous_polls(rows, bucket)
     cur = rows.join(prev, "poll_id")
     seen = rows.select(F.col("poll_id").alias("_seen_poll"),
                        F.col("scheduled_trip_id").alias("_s_trip"),
