@@ -85,19 +85,34 @@ def nearest_edges(pings: DataFrame, trips: DataFrame, edges: DataFrame, radius_m
     pad = r * conversion.m2lat / conversion.m2lon
     cell = 2 * pad
     t = trips.select("scheduled_trip_id", F.col("shape_id").alias("trip_shape_id"), "route_id")
+    kx, ky = geo.metres_per_degree(F.col("lat"))
+    ping_cols = ["run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id"]
     p = (pings.join(t, "scheduled_trip_id")
-         .select("run_id", *RUN_KEY, "datetime", "deviation", "lon", "lat", "trip_shape_id", "route_id")
-         .withColumn("pcx", F.floor(F.col("lon") / cell))
-         .withColumn("pcy", F.floor(F.col("lat") / cell)))
+         .select(*ping_cols, "lon", "lat", kx.alias("kx"), ky.alias("ky"),
+                 F.floor(F.col("lon") / cell).alias("pcx"), F.floor(F.col("lat") / cell).alias("pcy")))
     segs = edge_segment_cells(edges, pad, cell)
     j = p.join(segs, (p["trip_shape_id"] == segs["shape_id"]) & (p["pcx"] == segs["cx"])
                & (p["pcy"] == segs["cy"]), "left")
-    px, py = F.col("lon"), F.col("lat")
-    seg_args = (F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    ping_cols = ["run_id", *RUN_KEY, "datetime", "deviation", "trip_shape_id", "route_id"]
-    per_edge = (j.withColumn("_planar", geo.planar_segment_distance(px, py, *seg_args))
-                .withColumn("_metric", geo.metric_segment_distance(px, py, *seg_args))
-                .groupBy(*ping_cols, "edge_seq_num")
+    # Point-to-segment distances, planar in degrees and in metres (coordinates scaled
+    # at the ping), built in steps so each intermediate value is computed once.
+    c = F.col
+    d1 = j.select(*ping_cols, "edge_seq_num", "kx", "ky",
+                  (c("bx") - c("ax")).alias("dx"), (c("by") - c("ay")).alias("dy"),
+                  (c("lon") - c("ax")).alias("ex"), (c("lat") - c("ay")).alias("ey"))
+    d2 = d1.select("*", (c("dx") * c("dx") + c("dy") * c("dy")).alias("l2"),
+                   (c("ex") * c("dx") + c("ey") * c("dy")).alias("dot"),
+                   (c("dx") * c("dx") * c("kx") * c("kx") + c("dy") * c("dy") * c("ky") * c("ky")).alias("ml2"),
+                   (c("ex") * c("dx") * c("kx") * c("kx") + c("ey") * c("dy") * c("ky") * c("ky")).alias("mdot"))
+
+    def clamp(num: str, den: str) -> F.Column:
+        return F.when(c(den) > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), c(num) / c(den)))).otherwise(0.0)
+
+    d3 = d2.select("*", clamp("dot", "l2").alias("tp"), clamp("mdot", "ml2").alias("tm"))
+    dist = d3.select(*ping_cols, "edge_seq_num",
+                     F.hypot(c("ex") - c("tp") * c("dx"), c("ey") - c("tp") * c("dy")).alias("_planar"),
+                     F.hypot((c("ex") - c("tm") * c("dx")) * c("kx"),
+                             (c("ey") - c("tm") * c("dy")) * c("ky")).alias("_metric"))
+    per_edge = (dist.groupBy(*ping_cols, "edge_seq_num")
                 .agg(F.min("_planar").alias("_planar"), F.min("_metric").alias("_metric")))
     # Rounding to a micrometre first keeps float noise from lifting an exact 0 m
     # (a ping on a vertex shared by two edges) to 1 m on one edge only.
