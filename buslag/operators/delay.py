@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buslag.functions.time import seconds_between
 from buslag.operators.network import span_line
 from buslag.schemas import RUN_KEY, SPAN
 
@@ -176,10 +177,6 @@ def way_deviation_daily(matched: DataFrame, edges: DataFrame) -> DataFrame:
                     F.transform("_lines", lambda x: x["_line"]).alias("way_geom"))
 
 
-def _seconds(a: F.Column, b: F.Column) -> F.Column:
-    return (F.unix_micros(a.cast("timestamp")) - F.unix_micros(b.cast("timestamp"))) / 1e6
-
-
 def headways(matched: DataFrame) -> DataFrame:
     """Seconds between successive runs of a route entering the same span.
 
@@ -201,7 +198,7 @@ def headways(matched: DataFrame) -> DataFrame:
                    .select(*key, "_day", "_carry"))
     out = local.join(last_of_day, [*key, "_day"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return out.select(*key, *RUN_KEY, "entered_at", _seconds(F.col("entered_at"), prev).alias("headway_s"))
+    return out.select(*key, *RUN_KEY, "entered_at", seconds_between(prev, F.col("entered_at")).alias("headway_s"))
 
 
 def bus_bunching(heads: DataFrame, threshold_s: float = 120.0) -> DataFrame:

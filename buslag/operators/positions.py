@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslag import schemas
+from buslag.functions.time import seconds_between
 from buslag.schemas import PING_KEY, RUN_KEY
 
 PING_COLUMNS = [f.name for f in schemas.PINGS.fields]
@@ -152,8 +153,7 @@ def poll_stats(reports: DataFrame) -> DataFrame:
 
 def feed_staleness(reports: DataFrame) -> DataFrame:
     """Age of the feed's reports at each poll, in seconds."""
-    age = (F.unix_micros(F.col("polled_at").cast("timestamp"))
-           - F.unix_micros(F.col("datetime").cast("timestamp"))) / 1e6
+    age = seconds_between(F.col("datetime"), F.col("polled_at"))
     return (poll_rows(reports).withColumn("_age", age).groupBy("poll_id")
             .agg(F.min("polled_at").alias("polled_at"),
                  F.count(F.lit(1)).alias("n_vehicles"),
@@ -202,8 +202,7 @@ def run_delay_gain(pings: DataFrame) -> DataFrame:
         "last_deviation",
         (F.col("last_deviation") - F.col("_first.deviation")).alias("gain"),
         "n_pings",
-        ((F.unix_micros(F.col("_t1").cast("timestamp")) - F.unix_micros(F.col("_t0").cast("timestamp")))
-         / 1e6).alias("duration_s"),
+        seconds_between(F.col("_t0"), F.col("_t1")).alias("duration_s"),
     )
 
 
