@@ -13,3 +13,8 @@ def seconds_between(start: Column, end: Column) -> Column:
     saving change enters the difference.
     """
     return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+
+
+def wall_clock_hour(ts: Column) -> Column:
+    """A zone-less timestamp truncated to its hour, on the wall clock."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

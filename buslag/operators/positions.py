@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslag import schemas
-from buslag.functions.time import seconds_between
+from buslag.functions.time import seconds_between, wall_clock_hour
 from buslag.schemas import PING_KEY, RUN_KEY
 
 PING_COLUMNS = [f.name for f in schemas.PINGS.fields]
@@ -218,6 +218,6 @@ def route_delay_summary(gains: DataFrame) -> DataFrame:
 def route_vehicles_approx(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buses per route and hour (HyperLogLog++ sketch)."""
     return (reports.where(F.col("route_short_name").isNotNull())
-            .groupBy("route_short_name", F.date_trunc("hour", "polled_at").cast("timestamp_ntz").alias("hour"))
+            .groupBy("route_short_name", wall_clock_hour(F.col("polled_at")).alias("hour"))
             .agg(F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("n_vehicles_est"),
                  F.count(F.lit(1)).alias("n_rows")))

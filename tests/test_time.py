@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from buslag.functions.time import seconds_between
+from buslag.functions.time import seconds_between, wall_clock_hour
 
 
 def test_difference_across_a_clock_change_is_wall_clock(spark):
@@ -18,3 +18,13 @@ def test_difference_across_a_clock_change_is_wall_clock(spark):
         assert (got.s, got.r) == (3720.5, -3720.5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hour_bucket_is_wall_clock(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 11, 1, 1, 30, 5),)], "a timestamp_ntz")
+        assert df.select(wall_clock_hour(F.col("a")).alias("h")).first().h == dt.datetime(2026, 11, 1, 1, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
