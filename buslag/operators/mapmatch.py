@@ -61,17 +61,20 @@ def candidates(points: DataFrame, segments: DataFrame, radius_m: float,
                                                        F.floor((F.greatest("x0", "x1") + pad) / cell))))
                 .withColumn("cy", F.explode(F.sequence(F.floor((F.least("y0", "y1") - pad) / cell),
                                                        F.floor((F.greatest("y0", "y1") + pad) / cell)))))
-    p = points.withColumn("cx", F.floor(F.col("lon") / cell)).withColumn("cy", F.floor(F.col("lat") / cell))
+    kx, ky = geo.metres_per_degree(F.col("lat"))
+    p = points.select("*", kx.alias("kx"), ky.alias("ky"),
+                      F.floor(F.col("lon") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy"))
     j = p.join(segcells, ["cx", "cy"])
-    px, py = F.col("lon"), F.col("lat")
-    kx, ky = geo.metres_per_degree(py)
-    dx, dy = (F.col("x1") - F.col("x0")) * kx, (F.col("y1") - F.col("y0")) * ky
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), (
-        (px - F.col("x0")) * kx * dx + (py - F.col("y0")) * ky * dy) / len2))).otherwise(F.lit(0.0))
-    dist = geo.metric_segment_distance(px, py, F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
-    return (j.withColumn("dist_m", dist).where(F.col("dist_m") <= radius_m).withColumn("t", t)
-            .select(*[c.split()[0] for c in CANDIDATE_DDL.split(", ")]))
+    c = F.col
+    # Segment and offset in metres at the point's latitude, then the clamped
+    # projection and the distance, each computed once.
+    m = j.select("*", ((c("x1") - c("x0")) * c("kx")).alias("dx"), ((c("y1") - c("y0")) * c("ky")).alias("dy"),
+                 ((c("lon") - c("x0")) * c("kx")).alias("ex"), ((c("lat") - c("y0")) * c("ky")).alias("ey"))
+    m = m.select("*", (c("dx") * c("dx") + c("dy") * c("dy")).alias("l2"))
+    m = m.select("*", F.when(c("l2") > 0, F.least(F.lit(1.0), F.greatest(
+        F.lit(0.0), (c("ex") * c("dx") + c("ey") * c("dy")) / c("l2")))).otherwise(0.0).alias("t"))
+    m = m.select("*", F.hypot(c("ex") - c("t") * c("dx"), c("ey") - c("t") * c("dy")).alias("dist_m"))
+    return m.where(c("dist_m") <= radius_m).select(*[x.split()[0] for x in CANDIDATE_DDL.split(", ")])
 
 
 def _viterbi(sigma_m: float, beta_m: float):
