@@ -87,19 +87,33 @@ class PieceEncoder:
             if len(self.pieces) >= CACHE_ENTRIES:
                 self.pieces.clear()
             found = self._plain(piece) or self._library(piece)
-            self.pieces[piece] = found
+            if not (piece[-1:].isspace() or piece[1:2].isspace()):
+                self.pieces[piece] = found
         return found
 
+    @staticmethod
+    def _unsafe(parts: list[str], got: list) -> bool:
+        """Whether a piece without stored ids has white space beside a cut; such pieces are never stored."""
+        k = -1
+        for _ in range(got.count(None)):
+            k = got.index(None, k + 1)
+            if parts[k] == " " or parts[k][-1:].isspace() or parts[k][1:2].isspace():
+                return True
+        return False
+
     def text(self, text: str) -> bytes:
         """Ids of a whole text whose tokenizer keeps white space."""
         parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _SAFE_CUT.split(text)
         got = list(map(self.pieces.get, parts))
         if None in got:
             # A cut beside other white space isn't safe: cut again between visible characters only.
-            if any(g is None and (p == " " or p[-1:].isspace() or p[1:2].isspace())
-                   for g, p in zip(got, parts)):
+            if self._unsafe(parts, got):
                 parts = _SAFE_CUT.split(text)
-            got = [self.piece(p) for p in parts]
+                got = list(map(self.pieces.get, parts))
+            k = -1
+            for _ in range(got.count(None)):
+                k = got.index(None, k + 1)
+                got[k] = self.piece(parts[k])
         return b"".join(got)
 
 
