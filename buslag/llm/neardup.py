@@ -39,7 +39,7 @@ BANDS, ROWS = 28, 4
 SAMPLES = BANDS * ROWS
 BINS = 1024
 SKETCH_WORDS = 32  # of 64 bits
-ROUNDS = 3
+ROUNDS = 2
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 2**31, SAMPLES, np.uint32) * 2 + 1)[:, None]
