@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from buslag.operators import delay, layers, matching, network, positions, shapes
 from buslag.schemas import PING_KEY, RUN_KEY
-from buslag.sources import gtfs, traces
+from buslag.sources import gtfs, schedule, traces
 
 log = logging.getLogger("buslag.jobs")
 
@@ -94,6 +94,13 @@ def position_ingest_job(spark: SparkSession, reports: DataFrame, out: str) -> Da
     return fresh
 
 
+def schedule_load_job(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    """Replace the tables of all further schedule files and return the stop times."""
+    for name in schedule.COLUMNS:
+        write_table(schedule.schedule_table(files, name), os.path.join(out, name))
+    return schedule.stop_times(files)
+
+
 # Network -----------------------------------------------------------------------
 
 def edge_build_job(spark: SparkSession, responses: DataFrame, roads: DataFrame, out: str) -> DataFrame:
@@ -101,10 +108,11 @@ def edge_build_job(spark: SparkSession, responses: DataFrame, roads: DataFrame,
     spans and the edges-with-spans table that ping matching reads."""
     parsed = traces.parse_responses(responses)
     failed = parsed.groupBy("shape_id").agg(F.max("has_edges").alias("ok")).where(~F.col("ok"))
-    n_failed = failed.count()
+    failed_path = os.path.join(out, "failed_shapes")
+    write_table(failed.select("shape_id"), failed_path)
+    n_failed = spark.read.parquet(failed_path).count()
     if n_failed:
-        sample = [r.shape_id for r in failed.orderBy("shape_id").limit(20).collect()]
-        log.warning("%s shapes have no stored response with edges, e.g. %s", n_failed, sample)
+        log.warning("%s shapes have no stored response with edges; they are listed in %s", n_failed, failed_path)
     write_table(traces.trace_shape_decode(responses), os.path.join(out, "matched_shape"))
     write_table(traces.trace_points_parse(responses), os.path.join(out, "matched_point"))
     write_table(traces.shape_match_import(responses), os.path.join(out, "matched_ways"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslag.operators import delay, layers, mapmatch, matching, network, positions, shapes
-from buslag.sources import payloads, traces
+from buslag.sources import payloads, schedule, shapefile, steps, traces
 from buslag.session import broadcast_if_small, materialize
 from buslag.sources.tables import Sources
 
@@ -383,3 +383,22 @@ def shape_map_match(spark, data_dir):
     """Planned shapes snapped offline to paths over the road network, as edges."""
     d = _data(spark, data_dir)
     return mapmatch.shape_map_match(d.shape_lines, d.roads)
+
+
+def schedule_load(spark, data_dir):
+    """Stop times of every system's schedule files."""
+    return schedule.stop_times(read_stored(spark, data_dir, "schedule_files"))
+
+
+def roads_load(spark, data_dir):
+    """Roads of the stored shapefiles."""
+    return shapefile.roads_from_files(read_stored(spark, data_dir, "road_files"))
+
+
+def match_steps_flatten(spark, data_dir):
+    """Route steps of the second matching service as GeoJSON features."""
+    return steps.match_steps_flatten(read_stored(spark, data_dir, "step_responses"))
+
+
+def read_stored(spark, data_dir, name):
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

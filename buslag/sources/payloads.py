@@ -22,7 +22,7 @@ FEED_FIELDS = [
 ]
 
 _TOP = "map<string,string>"
-_ITEMS = "array<map<string,string>>"
+_ITEMS = "array<string>"  # items are parsed one by one, so a bad one spoils no other
 
 
 def _lookup(m: Column, lower_key: str) -> Column:
@@ -50,12 +50,14 @@ def positions_parse(payloads: DataFrame) -> DataFrame:
 
     Only status-200 bodies that are JSON objects holding a ``BusPositions`` array
     are read.  Keys match ignoring case; empty strings, JSON nulls and missing
-    fields become NULL, and values that do not convert become NULL.
+    fields become NULL, and values that do not convert become NULL.  An array item
+    that is no object gives a row without values.
     """
     items = (distinct_polls(payloads).where(F.col("status") == 200)
              .select("poll_id", "polled_at",
                      F.from_json(_positions_text(F.col("body")), _ITEMS).alias("_items"))
-             .select("poll_id", "polled_at", F.explode("_items").alias("_item")))
+             .select("poll_id", "polled_at", F.explode("_items").alias("_item"))
+             .withColumn("_item", F.from_json("_item", _TOP)))
     return items.select("poll_id", "polled_at",
                         *[_typed(_lookup(F.col("_item"), key), dtype).alias(name)
                           for key, name, dtype in FEED_FIELDS])
@@ -72,7 +74,7 @@ def payload_rejects(payloads: DataFrame) -> DataFrame:
     is_json = F.try_parse_json(F.col("body")).isNotNull()
     has_array = F.from_json(_positions_text(F.col("body")), "array<string>").isNotNull()
     reason = (F.when(F.col("status") != 200, "status")
-              .when(~is_json, "unparsable")
+              .when(~is_json & ~F.coalesce(has_array, F.lit(False)), "unparsable")  # repeated keys are read
               .when(~F.coalesce(has_array, F.lit(False)), "no_positions"))
     return (polls.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("poll_id", "polled_at", "status", "reason",

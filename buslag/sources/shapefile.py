@@ -11,7 +11,6 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,8 @@ def decode_polylines(shp: bytes) -> list:
     return out
 
 
-def decode_dbf(dbf: bytes) -> pd.DataFrame:
-    """Attribute rows of a .dbf file as text (NULL for blanks), deleted rows kept as NULL rows."""
+def decode_dbf(dbf: bytes) -> list[dict | None]:
+    """Attribute rows of a .dbf file as text (NULL for blanks), rows marked as deleted as None."""
     n_rows, header_len, row_len = struct.unpack("<IHH", dbf[4:12])
     fields, pos = [], 32
     while dbf[pos] != 0x0D:
@@ -54,13 +53,16 @@ def decode_dbf(dbf: bytes) -> pd.DataFrame:
     rows = []
     for r in range(n_rows):
         rec = dbf[header_len + r * row_len:header_len + (r + 1) * row_len]
+        if rec[:1] == b"*":
+            rows.append(None)
+            continue
         offset, row = 1, {}
         for name, _, width in fields:
             text = rec[offset:offset + width].decode("utf-8", errors="replace").strip()
             row[name] = text or None
             offset += width
         rows.append(row)
-    return pd.DataFrame(rows, columns=[f[0] for f in fields])
+    return rows
 
 
 _POINT = pa.struct([("lon", pa.float64()), ("lat", pa.float64())])
@@ -68,25 +70,24 @@ _ARROW_SCHEMA = pa.schema([("way_id", pa.int64()), ("name", pa.string()), ("type
                            ("z_order", pa.int32()), ("the_geom", pa.list_(pa.list_(_POINT)))])
 
 
-def _number(text, kind):
-    try:
-        return kind(float(text)) if text is not None else None
-    except ValueError:
-        return None
+def _whole(text: str | None) -> int | None:
+    """A whole number, read digit by digit: ids can be larger than a double holds exactly."""
+    whole, _, rest = (text or "").partition(".")
+    return int(whole) if whole.lstrip("+-").isdecimal() and not rest.strip("0") else None
 
 
 def _decode_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shp, dbf in zip(batch.column("shp").to_pylist(), batch.column("dbf").to_pylist()):
-            geoms = decode_polylines(shp)
-            attrs = decode_dbf(dbf)
-            n = len(attrs)
-            col = {dst: (attrs[src].tolist() if src in attrs else [None] * n) for src, dst in RENAMES.items()}
+            # A record's line goes with its attributes, so a deleted record takes its line along.
+            kept = [(line, row) for line, row in zip(decode_polylines(shp), decode_dbf(dbf)) if row is not None]
+            geoms = [line for line, _ in kept]
+            col = {dst: [row.get(src) for _, row in kept] for src, dst in RENAMES.items()}
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_number(v, int) for v in col["way_id"]], pa.int64()),
+                [pa.array([_whole(v) for v in col["way_id"]], pa.int64()),
                  pa.array(col["name"], pa.string()), pa.array(col["type"], pa.string()),
-                 pa.array([_number(v, int) for v in col["z_order"]], pa.int32()),
-                 pa.array(geoms[:n], pa.list_(pa.list_(_POINT)))],
+                 pa.array([_whole(v) for v in col["z_order"]], pa.int32()),
+                 pa.array(geoms, pa.list_(pa.list_(_POINT)))],
                 schema=_ARROW_SCHEMA)
 
 
@@ -100,3 +101,8 @@ def roads_load(spark: SparkSession, folder: str) -> DataFrame:
 
     pairs = files("shp").join(files("dbf"), "stem").repartition("stem")
     return pairs.select("shp", "dbf").mapInArrow(_decode_pairs, ROADS_DDL)
+
+
+def roads_from_files(files: DataFrame) -> DataFrame:
+    """Roads from a table that holds one ``shp`` and ``dbf`` pair of binaries per row."""
+    return files.select("shp", "dbf").mapInArrow(_decode_pairs, ROADS_DDL)

@@ -96,7 +96,7 @@ def shape_match_import(responses: DataFrame) -> DataFrame:
     """Edges with their own line: the decoded shape points from begin to end index.
 
     Points are numbered 0..n-1 without gaps, so an edge's points are one slice of
-    its shape's line; edges whose range holds no point are dropped.
+    its shape's line; edges without indexes or whose range holds no point are dropped.
     """
     edges = trace_edges_parse(responses)
     lines = decoded_lines(trace_shape_decode(responses))
@@ -105,7 +105,8 @@ def shape_match_import(responses: DataFrame) -> DataFrame:
     lo = F.greatest(F.col("begin_shape_index"), F.lit(0))
     hi = F.least(F.col("end_shape_index"), (n - 1).cast("long"))
     geom = F.slice("line", (lo + 1).cast("int"), (hi - lo + 1).cast("int"))
-    return (j.where(lo <= hi).withColumn("the_geom", geom).select(*EDGE_COLUMNS, "the_geom"))
+    indexed = F.col("begin_shape_index").isNotNull() & F.col("end_shape_index").isNotNull()
+    return (j.where(indexed & (lo <= hi)).withColumn("the_geom", geom).select(*EDGE_COLUMNS, "the_geom"))
 
 
 def match_coverage_audit(shapes: DataFrame, responses: DataFrame) -> DataFrame:
