@@ -2,15 +2,16 @@
 
 A document is its set of word shingles.  Equal sets are collapsed first, so copies cost
 one row.  Each distinct set gets MinHash samples; documents that agree on all samples of
-a band share a bucket.  The same samples fold into an odd sketch, a bitmap that keeps the
-parity of how often each bit was hit: the set bits of two sketches' XOR tell how many
-samples differ, precisely for similar sets, so most false candidates fall before any full
-set is read.  The rest are confirmed on their full shingle sets.
+a band share a bucket.  Further samples, the smallest hash of each of ``BINS`` bins, fold
+into an odd sketch, a bitmap that keeps the parity of how often each bit was hit: the set
+bits of two sketches' XOR tell how many samples differ, precisely for similar sets, so
+most false candidates fall before any full set is read.  The rest are confirmed on their full shingle sets.
 
-Every bucket first compares its members with its smallest one.  Only members that are
-then still in different components are compared with each other, so large groups of near
-copies cost one comparison each and yet no link inside a bucket is lost.  A pair with
-a similarity of 0.8 shares no band once in a million; closer pairs even less often.
+A bucket compares its members with one of them, chosen anew in each of a few rounds; most
+of a large group of near copies joins up that way at the cost of one comparison each.
+Only members that are then still in different components are compared with each other,
+so no link inside a bucket is lost.  A pair with a similarity of 0.8 shares no band once
+in a million; closer pairs even less often.
 
 A document without words, or with null text, has an empty set, links with nothing and is
 its own component.  Repeated rows stay separate rows of the result; a ``doc_id`` must not
@@ -21,6 +22,8 @@ are ignored.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +37,17 @@ from buslag.session import materialize
 
 BANDS, ROWS = 28, 4
 SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 8  # of 64 bits
-# A pair at 0.8 differs in 22 of 112 samples on average and in over 44 once in a million;
-# 44 differing samples set about 74 bits, and fewer than 95 with the bitmap's own noise.
-SKETCH_LIMIT = 95
+BINS = 1024
+SKETCH_WORDS = 32  # of 64 bits
+ROUNDS = 3
+SMALL_BUCKET = 32
+BLOCK = 4096  # members of a bucket that one task compares with as many others
+TILE = 64
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 2**31, SAMPLES, np.uint32) * 2 + 1)[:, None]
 _SHIFTS = _random.integers(0, 2**32, SAMPLES, np.uint32)[:, None]
-_MIX = _random.integers(0, 2**63, (4, max(SAMPLES, 64)), np.uint64) * 2 + 1
+_MIX = _random.integers(0, 2**63, (3, SAMPLES), np.uint64) * 2 + 1
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -63,13 +68,15 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys of the bands and the odd sketch of a set."""
+    """Bucket keys of the bands, and the odd sketch with the number of its samples at the end."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     samples = (short[None, :] * _FACTORS + _SHIFTS).min(axis=1).astype(np.uint64)
     keys = _scramble((_scramble(samples + _MIX[1, :SAMPLES]) * _MIX[2, :SAMPLES]).reshape(BANDS, ROWS).sum(axis=1))
-    bits = _scramble(samples + _MIX[3, :SAMPLES]) % np.uint64(64 * SKETCH_WORDS)
+    # The hashes are sorted: a bin is a residue, and its first hash is its smallest.
+    smallest = hashes[np.unique(hashes % np.uint64(BINS), return_index=True)[1]]
+    bits = _scramble(smallest) % np.uint64(64 * SKETCH_WORDS)
     odd = np.bincount(bits.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return keys.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return keys.view(np.int64), np.append(np.packbits(odd.astype(np.uint8)).view(np.int64), len(smallest))
 
 
 def _signatures(width: int):
@@ -99,10 +106,68 @@ def _sets(width: int):
     return read
 
 
-def _sketches_agree(a: str, b: str):
-    differing = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(1, SKETCH_WORDS)),
-                    F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
-    return differing <= SKETCH_LIMIT
+def _differing_limit(samples, percent: int, sqrt, exp):
+    """XOR bits up to which two sets with so many samples may be linked, with five standard deviations to spare."""
+    share, size = percent / 100, 64 * SKETCH_WORDS
+    full = samples / (2.0 * BINS)  # in full bins both smallest hashes differ, in sparse ones mostly one
+    expected = samples * (1 - share) / (1 + share * (1 - full))
+    differing = expected + 5 * sqrt(2 * expected * full) + 4
+    return size / 2 * (1 - exp(-2 / size * differing))
+
+
+def _sketches_agree(a: str, b: str, percent: int):
+    """Whether as few samples differ as in linked sets."""
+    apart = reduce(add, (F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_WORDS)))
+    return apart <= _differing_limit(F.col(a)[SKETCH_WORDS] + F.col(b)[SKETCH_WORDS], percent, F.sqrt, F.exp)
+
+
+def _close_members(percent: int):
+    """Pairs of a cell's two blocks whose sketches agree, in the first bucket that they share."""
+    limit = _differing_limit(np.arange(2 * BINS + 1), percent, np.sqrt, np.exp)
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        ids, groups, bucket, block, low, high = (cell.column(c).to_numpy() for c in (
+            "first_id", "component", "bucket", "block", "low", "high"))
+        sketches, keys = (np.stack(cell.column(c).to_numpy()) for c in ("sketch", "buckets"))
+        band = np.argmax(keys[0] == bucket[0])
+        rows, columns = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
+        bits, sizes = sketches[:, :SKETCH_WORDS].astype(np.uint64), sketches[:, SKETCH_WORDS]
+        pairs = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(rows), TILE):
+            a = rows[start:start + TILE, None]
+            apart = np.zeros((len(a), len(columns)), np.uint16)
+            for word in range(SKETCH_WORDS):
+                apart += np.bitwise_count(bits[a, word] ^ bits[columns, word])
+            near = (groups[a] != groups[columns]) & (apart <= limit[sizes[a] + sizes[columns]])
+            i, j = np.nonzero(near)
+            i, j = a[i, 0], columns[j]
+            new = ~(keys[i, :band] == keys[j, :band]).any(axis=1)
+            pairs.append(np.sort(np.stack([ids[i[new]], ids[j[new]]]), axis=0))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": a, "b": b})
+    return compare
+
+
+def _compare_buckets(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that share a bucket and have agreeing sketches.
+
+    Small buckets join with themselves.  Larger ones are cut into blocks, and each two
+    blocks are compared in one cell, so a cell's size has a bound.
+    """
+    small = members.filter(F.col("n") <= SMALL_BUCKET)
+    one, other = (small.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("first_id", "component", "sketch"))) for side in "ab")
+    few = (one.join(other, (one.bucket == other.bucket) & (F.col("a_first_id") < F.col("b_first_id"))
+                    & (F.col("a_component") != F.col("b_component")) & _sketches_agree("a_sketch", "b_sketch", percent))
+           .select(F.col("a_first_id").alias("a"), F.col("b_first_id").alias("b")))
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    cells = (members.filter(F.col("n") > SMALL_BUCKET)
+             .withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
+             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+             .select("bucket", "low", "high", "block", "first_id", "component", "sketch", "buckets"))
+    return few.union(cells.groupBy("bucket", "low", "high").applyInArrow(_close_members(percent), "a long, b long"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -127,32 +192,35 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                        .agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets"),
                             F.any_value("sketch").alias("sketch")))
     members = sets.select("first_id", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").agg(F.min("first_id").alias("lead"), F.count("*").alias("n"))
-                         .filter("n > 1"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(members.join(shared, "bucket"))
     sketches = sets.select("first_id", "sketch")
 
-    to_lead = (members.filter("first_id != lead").select(F.col("lead").alias("a"), F.col("first_id").alias("b")).distinct()
-               .join(sketches.select(F.col("first_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
-               .join(sketches.select(F.col("first_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
-               .filter(_sketches_agree("a_sketch", "b_sketch")).select("a", "b"))
-    links = materialize(_confirm(to_lead, texts, width, percent))
-    found = connected(links)
-
-    # Members that their bucket's lead doesn't reach may still be linked with one another.
-    apart = (members.filter("n > 2")
-             .join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
-             .withColumn("component", F.coalesce("component", "first_id"))
-             .join(found.select(F.col("node").alias("lead"), F.col("component").alias("lead_component")), "lead", "left")
-             .withColumn("astray", F.col("component") != F.coalesce("lead_component", "lead"))
-             .filter("first_id != lead").join(sketches, "first_id"))
-    one = apart.filter("astray").select("bucket", F.col("first_id").alias("a"), F.col("component").alias("a_component"),
-                                        F.col("sketch").alias("a_sketch"))
-    other = apart.select("bucket", F.col("first_id").alias("b"), F.col("component").alias("b_component"),
-                         F.col("sketch").alias("b_sketch"), "astray")
-    between = (one.join(other, (one.bucket == other.bucket) & (F.col("a_component") != F.col("b_component"))
-                        & (~F.col("astray") | (F.col("a") < F.col("b"))) & _sketches_agree("a_sketch", "b_sketch"))
-               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    def close(pairs: DataFrame) -> DataFrame:
+        return (pairs.distinct().join(sketches.select(F.col("first_id").alias("a"), F.col("sketch").alias("a_sketch")), "a")
+                .join(sketches.select(F.col("first_id").alias("b"), F.col("sketch").alias("b_sketch")), "b")
+                .filter(_sketches_agree("a_sketch", "b_sketch", percent)).select("a", "b"))
+
+    links, found = None, None
+    for turn in range(ROUNDS):
+        labelled = members.withColumn("component", F.col("first_id")) if found is None else (
+            members.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
+            .withColumn("component", F.coalesce("component", "first_id")))
+        lead = F.min_by(F.struct("first_id", "component"), F.xxhash64("first_id", F.lit(turn)))
+        leads = labelled.groupBy("bucket").agg(lead.alias("lead"), (F.min("component") != F.max("component")).alias("split")).filter("split")
+        pairs = labelled.join(leads, "bucket").filter(F.col("component") != F.col("lead.component")).select(
+            F.least("first_id", "lead.first_id").alias("a"), F.greatest("first_id", "lead.first_id").alias("b"))
+        new = _confirm(close(pairs), texts, width, percent)
+        links = materialize(new if links is None else links.union(new))
+        found = connected(links)
+        members = members.filter("n > 2")  # pairs have been compared
+
+    # What is still apart in a bucket is compared in full.
+    apart = (members.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
+             .withColumn("component", F.coalesce("component", "first_id")))
+    split = apart.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high")
+    apart = apart.join(split, "bucket", "left_semi").join(sets.select("first_id", "sketch", "buckets"), "first_id")
+    between = _compare_buckets(materialize(apart), percent)
     more = materialize(_confirm(between, texts, width, percent))
     if more.take(1):
         found = connected(links.union(more))

@@ -62,7 +62,10 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, rows, tmp_path):
     assert [r.doc_id for r in tokenfiles.read_tokens(spark, str(tmp_path / "t"), [5]).collect()] == [5]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("settings", [{}, {"ROUNDS": 1, "SMALL_BUCKET": 3, "BLOCK": 7}])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(neardup, name, value)
     pick = random.Random(8)
     texts = ["", None, "One", "one", "a b c d e f g", "A b  c d\te f g"]
     for _ in range(6):  # groups whose members are linked with some of the others only
