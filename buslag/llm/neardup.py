@@ -40,6 +40,7 @@ SAMPLES = BANDS * ROWS
 BINS = 1024
 SKETCH_WORDS = 32  # of 64 bits
 ROUNDS = 3
+FILTER_WORDS = 2**18
 SMALL_BUCKET = 32
 BLOCK = 4096  # members of a bucket that one task compares with as many others
 TILE = 64
@@ -170,11 +171,27 @@ def _compare_buckets(members: DataFrame, percent: int) -> DataFrame:
     return few.union(cells.groupBy("bucket", "low", "high").applyInArrow(_close_members(percent), "a long, b long"))
 
 
+def _asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Texts of the ``doc_id``s in ``asked``.
+
+    A table of at most ``FILTER_WORDS`` words of hashed bits goes to every executor and
+    stops most other texts before the shuffle; the join after it is exact.  It is no
+    semi-join, as the optimizer would move that before the filter.
+    """
+    code = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftrightunsigned(code, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    marked = asked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passed = (texts.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(marked), "_word")
+              .filter(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(texts.columns))
+    return passed.join(asked.distinct(), "doc_id")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have ``100 * intersection >= percent * union``."""
     pairs = materialize(pairs.distinct())
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = (texts.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = (_asked_texts(texts, asked).dropDuplicates(["doc_id"])
             .mapInArrow(_sets(width), "doc_id long, hashes array<long>"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("a_set")), "a")
