@@ -42,8 +42,8 @@ SKETCH_WORDS = 32  # of 64 bits
 ROUNDS = 3
 FILTER_WORDS = 2**18
 SMALL_BUCKET = 32
-BLOCK = 4096  # members of a bucket that one task compares with as many others
-TILE = 64
+BLOCK = 2**21  # shingles that one task compares with as many others
+MEMBER = 512  # shingles that a member counts as besides its own
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(0, 2**31, SAMPLES, np.uint32) * 2 + 1)[:, None]
@@ -122,8 +122,8 @@ def _sketches_agree(a: str, b: str, percent: int):
     return apart <= _differing_limit(F.col(a)[SKETCH_WORDS] + F.col(b)[SKETCH_WORDS], percent, F.sqrt, F.exp)
 
 
-def _close_members(percent: int):
-    """Pairs of a cell's two blocks whose sketches agree, in the first bucket that they share."""
+def _linked_members(percent: int):
+    """Links between a cell's two blocks, each in the first bucket that its sets share."""
     limit = _differing_limit(np.arange(2 * BINS + 1), percent, np.sqrt, np.exp)
 
     def compare(cell: pa.Table) -> pa.Table:
@@ -131,30 +131,33 @@ def _close_members(percent: int):
         ids, groups, bucket, block, low, high = (cell.column(c).to_numpy() for c in (
             "first_id", "component", "bucket", "block", "low", "high"))
         sketches, keys = (np.stack(cell.column(c).to_numpy()) for c in ("sketch", "buckets"))
+        hashes = cell.column("hashes").to_numpy()
+        sizes = np.array([len(h) for h in hashes])
+        known, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+        codes, present = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(known), bool)
+        bits, samples = sketches[:, :SKETCH_WORDS].astype(np.uint64), sketches[:, SKETCH_WORDS]
         band = np.argmax(keys[0] == bucket[0])
-        rows, columns = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
-        bits, sizes = sketches[:, :SKETCH_WORDS].astype(np.uint64), sketches[:, SKETCH_WORDS]
-        pairs = [np.empty((2, 0), np.int64)]
-        for start in range(0, len(rows), TILE):
-            a = rows[start:start + TILE, None]
-            apart = np.zeros((len(a), len(columns)), np.uint16)
-            for word in range(SKETCH_WORDS):
-                apart += np.bitwise_count(bits[a, word] ^ bits[columns, word])
-            near = (groups[a] != groups[columns]) & (apart <= limit[sizes[a] + sizes[columns]])
-            i, j = np.nonzero(near)
-            i, j = a[i, 0], columns[j]
-            new = ~(keys[i, :band] == keys[j, :band]).any(axis=1)
-            pairs.append(np.sort(np.stack([ids[i[new]], ids[j[new]]]), axis=0))
-        a, b = np.concatenate(pairs, axis=1)
-        return pa.table({"a": a, "b": b})
+        others, links = np.flatnonzero(block == high[0]), []
+        for i in np.flatnonzero(block == low[0]):
+            near = others[groups[others] != groups[i]]
+            apart = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1)
+            near = near[apart <= limit[samples[near] + samples[i]]]
+            near = near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]
+            present[codes[i]] = True
+            common = np.array([np.count_nonzero(present[codes[j]]) for j in near], np.int64)
+            present[codes[i]] = False
+            linked = near[100 * common >= percent * (sizes[near] + sizes[i] - common)]
+            links += [(ids[i], ids[j]) for j in linked]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return compare
 
 
-def _compare_buckets(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that share a bucket and have agreeing sketches.
+def _compare_buckets(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of a bucket that are in different components.
 
-    Small buckets join with themselves.  Larger ones are cut into blocks, and each two
-    blocks are compared in one cell, so a cell's size has a bound.
+    Small buckets join with themselves.  Larger ones are cut into blocks by the size of
+    their sets, and each two blocks are compared in one cell, so a cell's size has a bound.
+    Only links leave a cell, however many sets nearly reach the similarity asked for.
     """
     small = members.filter(F.col("n") <= SMALL_BUCKET)
     one, other = (small.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("first_id", "component", "sketch"))) for side in "ab")
@@ -162,13 +165,16 @@ def _compare_buckets(members: DataFrame, percent: int) -> DataFrame:
                     & (F.col("a_component") != F.col("b_component")) & _sketches_agree("a_sketch", "b_sketch", percent))
            .select(F.col("a_first_id").alias("a"), F.col("b_first_id").alias("b")))
 
-    blocks = F.ceil(F.col("n") / BLOCK)
-    cells = (members.filter(F.col("n") > SMALL_BUCKET)
-             .withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
+    large = members.filter(F.col("n") > SMALL_BUCKET)
+    sets = _shingle_sets(texts, large.select(F.col("first_id").alias("doc_id")), width).withColumnRenamed("doc_id", "first_id")
+    blocks = F.ceil(F.col("weight") / BLOCK)
+    cells = (large.withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
              .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-             .select("bucket", "low", "high", "block", "first_id", "component", "sketch", "buckets"))
-    return few.union(cells.groupBy("bucket", "low", "high").applyInArrow(_close_members(percent), "a long, b long"))
+             .join(sets, "first_id")
+             .select("bucket", "low", "high", "block", "first_id", "component", "sketch", "buckets", "hashes"))
+    return _confirm(few, texts, width, percent).union(
+        cells.groupBy("bucket", "low", "high").applyInArrow(_linked_members(percent), "a long, b long"))
 
 
 def _asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
@@ -187,12 +193,15 @@ def _asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
     return passed.join(asked.distinct(), "doc_id")
 
 
+def _shingle_sets(texts: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    return (_asked_texts(texts, asked).dropDuplicates(["doc_id"])
+            .mapInArrow(_sets(width), "doc_id long, hashes array<long>"))
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets have ``100 * intersection >= percent * union``."""
     pairs = materialize(pairs.distinct())
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
-    sets = (_asked_texts(texts, asked).dropDuplicates(["doc_id"])
-            .mapInArrow(_sets(width), "doc_id long, hashes array<long>"))
+    sets = _shingle_sets(texts, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), width)
     common = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("a_set")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("b_set")), "b")
@@ -207,8 +216,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
     sets = materialize(signed.filter("n_shingles > 0").groupBy("set_key")
                        .agg(F.min("doc_id").alias("first_id"), F.any_value("buckets").alias("buckets"),
-                            F.any_value("sketch").alias("sketch")))
-    members = sets.select("first_id", F.explode("buckets").alias("bucket"))
+                            F.any_value("sketch").alias("sketch"), F.any_value("n_shingles").alias("size")))
+    members = sets.select("first_id", "size", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     members = materialize(members.join(shared, "bucket"))
     sketches = sets.select("first_id", "sketch")
@@ -235,10 +244,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # What is still apart in a bucket is compared in full.
     apart = (members.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
              .withColumn("component", F.coalesce("component", "first_id")))
-    split = apart.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high")
-    apart = apart.join(split, "bucket", "left_semi").join(sets.select("first_id", "sketch", "buckets"), "first_id")
-    between = _compare_buckets(materialize(apart), percent)
-    more = materialize(_confirm(between, texts, width, percent))
+    split = (apart.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("split"),
+                                         F.sum(F.col("size") + MEMBER).alias("weight")).filter("split"))
+    apart = apart.join(split, "bucket").join(sets.select("first_id", "sketch", "buckets"), "first_id")
+    more = materialize(_compare_buckets(materialize(apart), texts, width, percent))
     if more.take(1):
         found = connected(links.union(more))
 

@@ -62,7 +62,7 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, rows, tmp_path):
     assert [r.doc_id for r in tokenfiles.read_tokens(spark, str(tmp_path / "t"), [5]).collect()] == [5]
 
 
-@pytest.mark.parametrize("settings", [{}, {"ROUNDS": 1, "SMALL_BUCKET": 3, "BLOCK": 7}])
+@pytest.mark.parametrize("settings", [{}, {"ROUNDS": 1, "SMALL_BUCKET": 3, "BLOCK": 4000}])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, settings):
     for name, value in settings.items():
         monkeypatch.setattr(neardup, name, value)
