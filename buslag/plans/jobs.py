@@ -132,6 +132,7 @@ def match_job(spark: SparkSession, pings: DataFrame, trips: DataFrame, edges: Da
               lengths: DataFrame, out: str, start=None, end=None) -> DataFrame:
     """Match every run with a ping in [start, end] that has no matched rows yet and
     append its rows to the matched table, partitioned by date.  A rerun adds nothing.
+    Returns the rows added, read from that table.
 
     Whole runs are matched: a run is chosen by any ping in the slice, then all its
     pings are used, so no run is cut at the slice boundary.
@@ -144,6 +145,10 @@ def match_job(spark: SparkSession, pings: DataFrame, trips: DataFrame, edges: Da
     todo = pings.join(chosen, RUN_KEY, "left_semi")
     rows = matching.match_runs(todo, trips, edges, lengths).withColumn("date", F.to_date("trip_start_time"))
     write_table(rows, matched_path, mode="append", partition_by=("date",))
+    stored = _read_or_none(spark, matched_path)
+    if stored is None:
+        return rows
+    rows = stored.join(chosen, RUN_KEY, "left_semi")
     counts = (rows.agg(F.count_distinct("shape_id").alias("shapes"), F.count_distinct("route_id").alias("routes"),
                        F.count_distinct(*RUN_KEY).alias("runs")).first())
     log.info("matched %s shapes, %s routes, %s runs", counts.shapes, counts.routes, counts.runs)
