@@ -122,6 +122,16 @@ def test_quality_keeps_clean_text_and_rejects_symbols(spark):
     assert all(r.accepted for r in quality.judge(docs, docs.limit(0)).collect())
 
 
+def test_quality_keeps_languages_with_little_trusted_text(spark):
+    pick = random.Random(9)
+    other = "ße ür äch ung zu ver pf ich kei öl".split()  # invented syllables, unlike those of the first language
+    rows = [(k, prose(pick, 80), "en") for k in range(120)]
+    rows += [(k, " ".join("".join(pick.choices(other, k=pick.randint(1, 3))) for _ in range(80)), "de" if k % 2 else "fr") for k in range(200, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge(docs, docs.filter("doc_id < 100 or doc_id in (201, 203, 205, 207)")).collect()
+    assert [r.doc_id for r in judged if r.lang != "en" and not r.accepted] == []
+
+
 def test_mixing_reaches_targets(spark):
     pick = random.Random(5)
     rows = [(k, prose(pick, 40) if k % 4 else " ".join(f"z{pick.randint(0, 50)}" for _ in range(40)), "s", "b" if k % 4 else "a")
