@@ -132,6 +132,18 @@ def test_quality_keeps_languages_with_little_trusted_text(spark):
     assert [r.doc_id for r in judged if r.lang != "en" and not r.accepted] == []
 
 
+def test_quality_threshold_is_a_quantile_of_unseen_trusted_text(spark):
+    pick = random.Random(10)
+    # Made-up junk: clean text in which a share of the words is spelled with rare letters; some trusted texts have a few.
+    def mixed(share: float) -> str:
+        return " ".join("".join(pick.choices("qxzwvy", k=5)) if pick.random() < share else w for w in prose(pick, 150).split())
+    rows = [(k, mixed(0.15 if k % 60 == 0 else 0.0), "en") for k in range(1000)] + [(k, mixed(0.3), "en") for k in range(1000, 1040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = {r.doc_id: r.accepted for r in quality.judge(docs, docs.filter("doc_id < 500")).collect()}
+    assert not any(judged[k] for k in range(1000, 1040))
+    assert sum(judged[k] for k in range(500, 1000)) >= 480
+
+
 def test_mixing_reaches_targets(spark):
     pick = random.Random(5)
     rows = [(k, prose(pick, 40) if k % 4 else " ".join(f"z{pick.randint(0, 50)}" for _ in range(40)), "s", "b" if k % 4 else "a")
