@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.llm import collisions, covertree, htmltext, lexicon, mixing, neardup, quality, tokencount, tokenfiles
+from buslag.llm import (collisions, covertree, htmltext, lexicon, licenses, mixing, neardup, phrases, quality, resampling, tokencount,
+                        tokenfiles)
 from buslag.llm.wordids import tokenizer_file
 from buslag.session import fresh_dir
 
@@ -88,3 +89,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every stored web page."""
     return htmltext.extract(table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together most firmly."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents that looks most like the benchmark's texts, drawn by importance."""
+    return resampling.draw_like(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return licenses.find_licenses(table(spark, folder, "documents"), LICENSE_PHRASES)
