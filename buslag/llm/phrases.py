@@ -33,8 +33,8 @@ _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\r\v\f", bytes(range(97,
 FILTER_BITS = 27  # the filter takes 16 MB, however large the corpus is
 LEAST_GROUP_BITS = 10
 COUNTERS = 4_000_000  # aimed at for one summary; there are as many groups as that takes
-HELD_PHRASES = 6_000_000
-HELD_TEXTS = 500_000
+HELD_PHRASES = 3_000_000
+HELD_TEXTS = 300_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,7 +42,7 @@ class WordHashes(dict):
     """Hashes of words by their bytes, 0 for a border; forgotten when there are too many."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word) | 1 if word != CUT else 0
         return found

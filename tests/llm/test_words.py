@@ -54,7 +54,7 @@ def plain_collocations(rows, least, top):
             for rank, (s, a, p, left, right) in enumerate(sorted(all_)[:top], 1)}
 
 
-@pytest.mark.parametrize("held", [6_000_000, 500])
+@pytest.mark.parametrize("held", [3_000_000, 500])
 def test_collocations_equal_a_plain_count(docs, rows, held, monkeypatch):
     monkeypatch.setattr(phrases, "HELD_PHRASES", held)
     got = {tuple(r) for r in phrases.collocations(docs, least=30, top=25).collect()}
