@@ -8,18 +8,21 @@ collected: every function only declares the plan.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.operators import delay, layers, mapmatch, matching, network, positions, shapes
+from buslag.operators import arrivals, delay, layers, mapmatch, matching, network, positions, service, shapes
 from buslag.sources import payloads, schedule, shapefile, steps, traces
 from buslag.session import broadcast_if_small, materialize
+from buslag.schemas import PING_KEY
 from buslag.sources.tables import Sources
 
 ROUTE_DEFAULT = "80"
 PENDING_SLICE = ("2026-03-04 15:30:00", "2026-03-04 19:30:00")
+SERVICE_DAY = date(2026, 3, 4)
 STREET_DEFAULT = "Juniper St NW"
 # Largest matched edge table broadcast to every task (rows of about 300 bytes).
 EDGE_BROADCAST_ROWS = 200_000
@@ -32,6 +35,46 @@ class TransitData(Sources):
     def pings(self) -> DataFrame:
         return positions.position_ingest(self.vehicle_reports)
 
+    @cached_property
+    def all_pings(self) -> DataFrame:
+        """Stored pings of the flattened reports and of the raw poll bodies together."""
+        parsed = payloads.positions_parse(self.poll_payloads)
+        return positions.position_ingest(self.vehicle_reports.unionByName(parsed))
+
+    @cached_property
+    def stop_times(self) -> DataFrame:
+        return schedule.stop_times(self.table("schedule_files"))
+
+    @cached_property
+    def shape_segments(self) -> DataFrame:
+        return arrivals.shape_segments(self.shapes)
+
+    @cached_property
+    def run_steps(self) -> DataFrame:
+        """Stored once: both the runs and their progress are read from it."""
+        placed = arrivals.ping_positions(self.all_pings.select(*PING_KEY, "lon", "lat"), self.reduced_trips, self.shape_segments)
+        return materialize(arrivals.run_steps(placed))
+
+    @cached_property
+    def planned_calls(self) -> DataFrame:
+        return arrivals.planned_calls(self.reduced_trips, self.stop_times)
+
+    @cached_property
+    def stop_arrivals(self) -> DataFrame:
+        places = arrivals.stop_positions(self.planned_calls, self.stops, self.shape_segments)
+        return arrivals.stop_arrivals(self.run_steps, self.planned_calls, places)
+
+    @cached_property
+    def due_trips(self) -> DataFrame:
+        calendars = (schedule.schedule_table(self.table("schedule_files"), name) for name in ("calendar", "calendar_dates"))
+        return service.due_trips(self.trips, service.running_services(*calendars, SERVICE_DAY))
+
+    @cached_property
+    def trip_delivery(self) -> DataFrame:
+        named = self.vehicle_reports.select("scheduled_trip_id").union(
+            payloads.positions_parse(self.poll_payloads).select("scheduled_trip_id"))
+        return service.trip_delivery(self.due_trips, self.reduced_trips, self.stop_times, named)
+
     @cached_property
     def reduced_trips(self) -> DataFrame:
         return matching.reduce_trips(self.trips)
@@ -390,6 +433,36 @@ def schedule_load(spark, data_dir):
     return schedule.stop_times(read_stored(spark, data_dir, "schedule_files"))
 
 
+def stop_arrivals(spark, data_dir):
+    """When each bus reached each stop of its trip, and how many seconds late."""
+    return _data(spark, data_dir).stop_arrivals
+
+
+def running_times(spark, data_dir):
+    """Planned and actual time between neighbouring stops, by route and hour."""
+    d = _data(spark, data_dir)
+    return arrivals.running_times(d.stop_arrivals, d.reduced_trips)
+
+
+def service_delivered(spark, data_dir):
+    """Rush-hour trips that were due, ran and were missed, by route and hour."""
+    return service.service_delivered(_data(spark, data_dir).trip_delivery)
+
+
+def excess_wait(spark, data_dir):
+    """Waits of riders beyond what the timetable promises, by stop and rush period."""
+    d = _data(spark, data_dir)
+    return service.excess_wait(d.stop_arrivals, d.planned_calls, d.due_trips, d.reduced_trips, SERVICE_DAY)
+
+
+def span_speeds(spark, data_dir):
+    """Mean bus speed on each road span by hour."""
+    d = _data(spark, data_dir)
+    vertices = arrivals.road_paths(d.edges)
+    placed = arrivals.ping_positions(d.all_pings.select(*PING_KEY, "lon", "lat"), d.reduced_trips, arrivals.line_segments(vertices, "place"))
+    return arrivals.span_speeds(arrivals.edge_crossings(materialize(arrivals.run_steps(placed)), d.reduced_trips, d.edges, vertices))
+
+
 def roads_load(spark, data_dir):
     """Roads of the stored shapefiles."""
     return shapefile.roads_from_files(read_stored(spark, data_dir, "road_files"))

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from buslag.plans import transit
-from buslag.sources import payloads, schedule, traces
+from buslag.sources import payloads, schedule, steps, traces
 
 
 def test_schedule_files_bind_by_header(spark):
@@ -34,3 +34,21 @@ def test_edges_without_indexes_are_dropped(spark):
             '{"way_id":2,"names":["y"]}]}')
     responses = spark.sql("select 's' shape_id, timestamp_ntz'2026-03-04 17:00:00' requested_at").withColumn("body", F.lit(body))
     assert [r.way_id for r in traces.shape_match_import(responses).collect()] == [1]
+
+
+def test_very_long_quoted_values_are_read(spark):
+    long = "x, " * 10_000
+    files = spark.createDataFrame([("a", "agency.txt", 1, "agency_id,agency_name"), ("a", "agency.txt", 2, f'1,"{long}""q"""')],
+                                  "transit_system string, file_name string, line_num int, line string")
+    assert [r.agency_name for r in schedule.schedule_table(files, "agency").collect()] == [f'{long}"q"']
+
+
+def test_route_steps_keep_their_piece_and_its_latest_answer(spark):
+    def body(name: str) -> str:
+        step = f'{{"name":"{name}","distance":1,"geometry":{{"type":"LineString","coordinates":[[0,0],[0,1]]}}}}'
+        return f'{{"matchings":[{{"legs":[{{"steps":[{step}]}}]}}]}}'
+    rows = [("s", 0, 1, body("old")), ("s", 0, 2, body("new")), ("s", 0, 3, '{"matchings":[]}'), ("s", 1, 1, body("next")), ("s", 2, 1, "{}")]
+    responses = spark.createDataFrame(rows, "shape_id string, chunk_num int, t int, body string").withColumn(
+        "requested_at", F.timestamp_seconds("t").cast("timestamp_ntz"))
+    got = sorted((r.chunk_num, r.leg_num, r.step_num, "new" in r.feature) for r in steps.match_steps_flatten(responses).collect())
+    assert got == [(0, 0, 0, True), (1, 0, 0, False)]
