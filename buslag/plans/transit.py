@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.operators import arrivals, delay, layers, mapmatch, matching, network, positions, service, shapes
+from buslag.operators import arrivals, delay, forecast, layers, mapmatch, matching, network, positions, service, shapes
 from buslag.sources import payloads, schedule, shapefile, steps, traces
 from buslag.session import broadcast_if_small, materialize
 from buslag.schemas import PING_KEY
@@ -463,6 +463,11 @@ def span_speeds(spark, data_dir):
     return arrivals.span_speeds(arrivals.edge_crossings(materialize(arrivals.run_steps(placed)), d.reduced_trips, d.edges, vertices))
 
 
+def deviation_forecast(spark, data_dir):
+    """How late each evening bus will be ten minutes on, learned from the morning."""
+    return forecast.deviation_forecast(_data(spark, data_dir).all_pings, f"{SERVICE_DAY} 12:00:00")
+
+
 def roads_load(spark, data_dir):
     """Roads of the stored shapefiles."""
     return shapefile.roads_from_files(read_stored(spark, data_dir, "road_files"))
