@@ -23,12 +23,13 @@ def run_id(*cols: str) -> "F.Column":
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def position_ingest(reports: DataFrame) -> DataFrame:
+def position_ingest(reports: DataFrame, keep_poll: bool = False) -> DataFrame:
     """One stored ping per distinct ping key, valued from its earliest poll.
 
     A report repeats over consecutive polls and may return, arrive late or twice;
     all copies collapse onto the copy with the smallest ``poll_id``.  Rows with a
-    NULL key field are not stored (see ``report_quarantine``).
+    NULL key field are not stored (see ``report_quarantine``).  ``keep_poll`` adds that
+    copy's ``poll_id``, by which copies from later deliveries can be weighed.
     """
     keyed = reports.where(" AND ".join(f"{c} IS NOT NULL" for c in PING_KEY))
     # Copies of a report are usually identical apart from the poll: a hash
@@ -37,11 +38,12 @@ def position_ingest(reports: DataFrame) -> DataFrame:
     # What remains is hash-partitioned by run, so every per-run step downstream
     # (snapping, gap filling, progress windows) reuses this one layout.
     first = (copies.repartition(*RUN_KEY).groupBy(*PING_KEY)
-             .agg(F.min_by(F.struct(*_REPORT_VALUES), F.col("poll_id")).alias("v")))
+             .agg(F.min_by(F.struct(*_REPORT_VALUES), F.col("poll_id")).alias("v"), F.min("poll_id").alias("poll_id")))
     return first.select(
         run_id().alias("run_id"),
         *[F.col(f"v.{c}").alias(c) if c not in PING_KEY else F.col(c) for c in schemas.REPORT_COLUMNS],
         F.struct(F.col("v.lon").alias("lon"), F.col("v.lat").alias("lat")).alias("the_geom"),
+        *(["poll_id"] if keep_poll else []),
     )
 
 

@@ -1,8 +1,8 @@
 """Table-writing jobs: the batch steps a data team schedules.
 
 Each job reads inputs, runs the operators and writes its tables under an output
-folder.  Appends are rerun-safe: rows whose key is already stored are skipped,
-and only the partitions a run touches are read for that check.
+folder.  Appends are rerun-safe: rows that are already stored change nothing, and
+only the partitions a run touches are read and rewritten.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.operators import delay, layers, matching, network, positions, shapes
+from buslag.operators import delay, layers, matching, network, positions, service, shapes
 from buslag.schemas import PING_KEY, RUN_KEY
+from buslag.session import materialize
 from buslag.sources import gtfs, schedule, traces
 
 log = logging.getLogger("buslag.jobs")
@@ -32,7 +33,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     """Replace a derived table, or append a batch (dynamic partition overwrite for reruns)."""
     w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
 
@@ -70,28 +71,55 @@ def matcher_requests_job(lines: DataFrame, out: str) -> None:
 
 # Positions ---------------------------------------------------------------------
 
+def merge_earliest(fresh: DataFrame, path: str, keys: list[str], order: str, partition: str) -> DataFrame:
+    """Merge rows into a keyed table in which, of all rows of a key, the one with the smallest ``order`` counts.
+
+    Returns the rows that were new or replaced a stored one.  Only partitions with such rows are
+    rewritten, so deliveries may come in any order, overlap or repeat.  A key's rows must agree
+    on ``partition``.
+    """
+    stored = _read_or_none(fresh.sparkSession, path)
+    if stored is None:
+        write_table(fresh, path, partition_by=(partition,))
+        return fresh.sparkSession.read.parquet(path)
+    # Joining on the partition column lets only the touched partitions be read.
+    known = stored.join(F.broadcast(fresh.select(partition).distinct()), partition, "left_semi")
+    known = known.select(*keys, F.col(order).alias("_stored"))
+    changed = materialize(fresh.join(known, keys, "left").where(F.col("_stored").isNull() | (F.col(order) < F.col("_stored"))).select(fresh.columns))
+    touched = F.broadcast(changed.select(partition).distinct())
+    kept = stored.join(touched, partition, "left_semi").join(changed.select(*keys), keys, "left_anti")
+    # The new partitions are complete in the checkpoint folder before any stored one is replaced.
+    merged = materialize(kept.select(fresh.columns).unionByName(changed))
+    if not merged.isEmpty():
+        write_table(merged, path, partition_by=(partition,))
+    return changed
+
+
 def position_ingest_job(spark: SparkSession, reports: DataFrame, out: str) -> DataFrame:
-    """Append new pings to the pings table (partitioned by service date), skipping
-    keys already stored; quarantine rows that cannot be stored; rewrite the runs table.
+    """Merge reports into the pings table (partitioned by service date), quarantine rows that
+    cannot be stored and bring the runs table up to date.
 
-    Returns the rows appended.  Running it again on the same reports appends nothing.
+    Each ping keeps the values of its earliest poll, whatever order the deliveries come in.
+    Returns the pings added or changed; running it again on the same reports changes nothing.
     """
-    pings_path = os.path.join(out, "pings")
-    fresh = positions.service_date(positions.position_ingest(reports))
-    stored = _read_or_none(spark, pings_path)
+    pings_path, runs_path, quarantine_path = (os.path.join(out, t) for t in ("pings", "runs", "report_quarantine"))
+    fresh = positions.service_date(positions.position_ingest(reports, keep_poll=True))
+    changed = merge_earliest(fresh, pings_path, PING_KEY, "poll_id", "service_date")
+
+    bad = positions.report_quarantine(reports).distinct()
+    stored = _read_or_none(spark, quarantine_path)
     if stored is not None:
-        dates = [r[0] for r in fresh.select("service_date").distinct().collect()]
-        fresh = fresh.join(stored.where(F.col("service_date").isin(dates)).select(*PING_KEY), PING_KEY,
-                           "left_anti")
-    write_table(fresh, pings_path, mode="append", partition_by=("service_date",))
-    write_table(positions.report_quarantine(reports), os.path.join(out, "report_quarantine"), mode="append")
-    all_pings = spark.read.parquet(pings_path)
-    runs = positions.runs_of(all_pings)
-    write_table(runs, os.path.join(out, "runs"))
-    collisions = positions.run_id_collisions(spark.read.parquet(os.path.join(out, "runs"))).count()
+        bad = materialize(bad.subtract(stored.select(bad.columns)))
+    write_table(bad, quarantine_path, mode="append")
+
+    # A run belongs to one service date, so only the runs of touched dates are summed up again.
+    dates = F.broadcast(changed.select("service_date").distinct())
+    touched = spark.read.parquet(pings_path).join(dates, "service_date", "left_semi")
+    write_table(positions.service_date(positions.runs_of(touched)), runs_path, partition_by=("service_date",))
+    collisions = positions.run_id_collisions(spark.read.parquet(runs_path)).count()
     if collisions:
         raise RuntimeError(f"{collisions} run ids are shared by different runs")
-    return fresh
+    return changed
 
 
 def schedule_load_job(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
@@ -101,6 +129,15 @@ def schedule_load_job(spark: SparkSession, files: DataFrame, out: str) -> DataFr
     return schedule.stop_times(files)
 
 
+def service_delivered_job(delivery: DataFrame, out: str) -> DataFrame:
+    """Write due and run trips by route and hour and the list of missed trips; return the former."""
+    write_table(delivery, os.path.join(out, "trip_delivery"))
+    stored = delivery.sparkSession.read.parquet(os.path.join(out, "trip_delivery"))
+    write_table(service.missed_trips(stored), os.path.join(out, "missed_trips"))
+    write_table(service.service_delivered(stored), os.path.join(out, "service_delivered"))
+    return stored.sparkSession.read.parquet(os.path.join(out, "service_delivered"))
+
+
 # Network -----------------------------------------------------------------------
 
 def edge_build_job(spark: SparkSession, responses: DataFrame, roads: DataFrame, out: str) -> DataFrame:

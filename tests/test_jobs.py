@@ -30,6 +30,26 @@ def test_position_ingest_is_rerun_safe_and_split_invariant(spark, data_root):
     assert runs.count() == runs.select("run_id").distinct().count()
 
 
+def test_deliveries_in_any_order_store_what_one_batch_stores(spark, data_root):
+    d = TransitData(spark, os.path.join(data_root, "odd"))
+    reports, out = d.vehicle_reports, tempfile.mkdtemp(prefix="ingest-c-")
+    for rest in (1, 0, 1):  # odd polls, even polls, odd polls once more
+        changed = jobs.position_ingest_job(spark, reports.where(F.col("poll_id") % 2 == rest), out)
+    assert changed.count() == 0
+    values = lambda df: sorted(map(str, df.collect()))
+    assert values(spark.read.parquet(os.path.join(out, "pings")).drop("service_date", "poll_id")) == values(positions.position_ingest(reports))
+    assert values(spark.read.parquet(os.path.join(out, "runs")).drop("service_date")) == values(positions.assign_runs(reports))
+    assert values(spark.read.parquet(os.path.join(out, "report_quarantine"))) == values(positions.report_quarantine(reports).distinct())
+
+
+def test_delivered_service_job(spark, data_root):
+    d, out = TransitData(spark, os.path.join(data_root, "sf0.01")), tempfile.mkdtemp(prefix="service-")
+    counts = jobs.service_delivered_job(d.trip_delivery, out)
+    missed = spark.read.parquet(os.path.join(out, "missed_trips"))
+    assert missed.count() == counts.selectExpr("sum(n_missed)").first()[0] > 0
+    assert missed.join(d.vehicle_reports, "scheduled_trip_id", "left_semi").count() == 0
+
+
 def test_network_match_and_delay_jobs(spark, data_root):
     d = TransitData(spark, os.path.join(data_root, "sf0.01"))
     out = tempfile.mkdtemp(prefix="jobs-")
