@@ -24,19 +24,6 @@ def bus_layer_features(nearest: DataFrame) -> DataFrame:
                           .alias("feature"))
 
 
-def feature_collection(features: DataFrame, order_col: str | None = None) -> DataFrame:
-    """A single-row FeatureCollection text from feature rows, in ``order_col`` order.
-
-    Only for layers whose size is bounded by a feature limit: every feature of the
-    collection meets in one row.
-    """
-    items = F.struct(F.col(order_col).alias("_o") if order_col else F.lit(0).alias("_o"), "feature")
-    agg = features.agg(F.array_sort(F.collect_list(items)).alias("_f"))
-    body = F.concat(F.lit('{"type":"FeatureCollection","features":['),
-                    F.array_join(F.transform("_f", lambda x: x["feature"]), ","), F.lit("]}"))
-    return agg.select(body.alias("value"))
-
-
 def route_layers(route_id: str, trips: DataFrame, lines: DataFrame, decoded: DataFrame,
                  pings: DataFrame) -> DataFrame:
     """A route's planned shapes, matched shapes and pings as GeoJSON features."""

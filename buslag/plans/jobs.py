@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from buslag.operators import delay, layers, matching, network, positions, service, shapes
 from buslag.schemas import PING_KEY, RUN_KEY
-from buslag.session import materialize
+from buslag.session import fresh_dir, materialize
 from buslag.sources import gtfs, schedule, traces
 
 log = logging.getLogger("buslag.jobs")
@@ -38,8 +38,35 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 
 def write_feature_collection(features: DataFrame, path: str, order_col: str | None = None) -> None:
-    """Write one FeatureCollection file from feature rows (bounded layers only)."""
-    layers.feature_collection(features, order_col).coalesce(1).write.mode("overwrite").text(path)
+    """Write a layer as one GeoJSON file, ``layer.geojson`` in the folder ``path``.
+
+    Many tasks write the features in order as parts, each feature after a comma.  The parts are
+    then copied one after another, without the first comma, between the collection's first and
+    last characters.  No row and no memory ever holds the whole layer.
+    """
+    spark = features.sparkSession
+    parts = fresh_dir(spark, "layer")
+    ordered = features.orderBy(order_col) if order_col else features
+    ordered.select(F.concat(F.lit(","), "feature")).write.option("lineSep", " ").text(parts)
+
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, target = hadoop.fs.Path(parts), hadoop.fs.Path(path, "layer.geojson")
+    source = folder.getFileSystem(conf)
+    held = sorted(f.getPath().getName() for f in source.listStatus(folder) if f.getLen() and f.getPath().getName().startswith("part-"))
+    out = target.getFileSystem(conf).create(target, True)
+    try:
+        out.write(bytearray(b'{"type":"FeatureCollection","features":['))
+        for k, name in enumerate(held):
+            part = source.open(hadoop.fs.Path(folder, name))
+            try:
+                part.seek(0 if k else 1)
+                hadoop.io.IOUtils.copyBytes(part, out, 1 << 16, False)
+            finally:
+                part.close()
+        out.write(bytearray(b"]}"))
+    finally:
+        out.close()
+    source.delete(folder, True)
 
 
 # Schedule -------------------------------------------------------------------

@@ -99,3 +99,13 @@ def test_shape_and_layer_exports(spark, data_root):
     ranks = [f["properties"]["way_id"] for f in fc["features"]]
     want = [r.way_id for r in network.nearest_roads(d.bus_layer).orderBy("rank").collect()]
     assert ranks == want
+
+
+def test_layers_are_joined_from_many_parts(spark):
+    # Made-up features, in more partitions than there are rows in some of them; and an empty layer.
+    features = spark.range(1000).repartition(7).selectExpr("-id AS o", """concat('{"type":"Feature","id":', id, ',"name":"é, x"}') AS feature""")
+    for layer, want in ((features, list(range(999, -1, -1))), (features.limit(0), [])):
+        out = tempfile.mkdtemp(prefix="layer-")
+        jobs.write_feature_collection(layer, out, "o")
+        with open(os.path.join(out, "layer.geojson"), encoding="utf-8") as file:
+            assert [f["id"] for f in json.load(file)["features"]] == want
