@@ -119,22 +119,12 @@ def mark_new(rows: DataFrame, bucket: int | None = 4096) -> DataFrame:
 
     A row is new unless the previous poll present holds a row with the same
     (scheduled_trip_id, vehicle_id, datetime), NULLs comparing equal.  Rows are
-    unique per (poll_id, vehicle_id), so each row meets at most one earlier row.
+    unique per (poll_id, vehicle_id), so the last poll that showed a report tells it all.
     """
-    prev = previous_polls(rows, bucket)
-    cur = rows.join(prev, "poll_id")
-    seen = rows.select(F.col("poll_id").alias("_seen_poll"),
-                       F.col("scheduled_trip_id").alias("_s_trip"),
-                       F.col("vehicle_id").alias("_s_vehicle"),
-                       F.col("datetime").alias("_s_dt"),
-                       F.lit(True).alias("_seen"))
-    cond = ((cur["prev_poll_id"] == seen["_seen_poll"])
-            & cur["scheduled_trip_id"].eqNullSafe(seen["_s_trip"])
-            & cur["vehicle_id"].eqNullSafe(seen["_s_vehicle"])
-            & cur["datetime"].eqNullSafe(seen["_s_dt"]))
-    return (cur.join(seen, cond, "left")
-            .withColumn("is_new", F.col("_seen").isNull())
-            .drop("_seen_poll", "_s_trip", "_s_vehicle", "_s_dt", "_seen", "prev_poll_id"))
+    same_report = Window.partitionBy("scheduled_trip_id", "vehicle_id", "datetime").orderBy("poll_id")
+    shown = rows.withColumn("_shown_in", F.lag("poll_id").over(same_report)).join(previous_polls(rows, bucket), "poll_id")
+    return (shown.withColumn("is_new", ~F.coalesce(F.col("_shown_in") == F.col("prev_poll_id"), F.lit(False)))
+            .drop("_shown_in", "prev_poll_id"))
 
 
 def snapshot_diff(reports: DataFrame) -> DataFrame:
