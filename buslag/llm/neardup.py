@@ -177,7 +177,7 @@ def _compare_buckets(members: DataFrame, texts: DataFrame, width: int, percent:
         cells.groupBy("bucket", "low", "high").applyInArrow(_linked_members(percent), "a long, b long"))
 
 
-def _asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
+def asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
     """Texts of the ``doc_id``s in ``asked``.
 
     A table of at most ``FILTER_WORDS`` words of hashed bits goes to every executor and
@@ -194,7 +194,7 @@ def _asked_texts(texts: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, asked: DataFrame, width: int) -> DataFrame:
-    return (_asked_texts(texts, asked).dropDuplicates(["doc_id"])
+    return (asked_texts(texts, asked).dropDuplicates(["doc_id"])
             .mapInArrow(_sets(width), "doc_id long, hashes array<long>"))
 
 

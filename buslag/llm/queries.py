@@ -58,9 +58,16 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that were labelled good and not toxic."""
+    """Language and text of the documents that were labelled good and not toxic.
+
+    They are stored once, as several steps read them, and other texts are stopped before the
+    shuffle that finds them.
+    """
     good = labels.filter((F.col("quality") == 1) & F.coalesce(F.col("toxic") == 0, F.lit(True)))
-    return documents.join(good.select("doc_id"), "doc_id", "left_semi").select("lang", "text")
+    path = fresh_dir(documents.sparkSession, "trusted")
+    texts = neardup.asked_texts(documents.select("doc_id", "lang", "text"), good.select("doc_id"))
+    texts.select("lang", "text").write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
 
 
 LANGUAGES = ["en", "de", "fr", "es"]
