@@ -2,8 +2,9 @@
 
 ``TransitData`` derives the shared intermediate frames lazily (stored pings,
 reduced trips, matched edges with spans, matched pings); each query function
-below takes ``(spark, data_dir)`` and returns one lazy DataFrame.  Nothing is
-collected: every function only declares the plan.
+below takes ``(spark, data_dir)`` and returns one DataFrame.  Tables that several
+steps of a plan read (matched edges, the runs' progress along their lines) are
+computed once and stored under the checkpoint folder when the plan is built.
 """
 
 from __future__ import annotations
