@@ -115,14 +115,6 @@ def planar_segment_distance(px: Column, py: Column, ax: Column, ay: Column,
     return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
 
 
-def metric_segment_distance(px: Column, py: Column, ax: Column, ay: Column,
-                            bx: Column, by: Column) -> Column:
-    """Ellipsoidal distance in metres from a point to a segment (local scale at the point)."""
-    kx, ky = metres_per_degree(py)
-    return planar_segment_distance(F.lit(0.0), F.lit(0.0), (ax - px) * kx, (ay - py) * ky,
-                                   (bx - px) * kx, (by - py) * ky)
-
-
 def pair_distance_m(a: Column, b: Column) -> Column:
     """Ellipsoidal distance in metres between two nearby points, scaled at their mid-latitude."""
     kx, ky = metres_per_degree((a["lat"] + b["lat"]) / 2)

@@ -37,13 +37,6 @@ def key_slice(df: DataFrame, not_null: tuple[str, ...] = (), **equals) -> DataFr
     return df
 
 
-def peak_slice(df: DataFrame, day: str, period: str, col: str = "datetime") -> DataFrame:
-    """Rows of one rush period ('am' or 'pm') of one day, both ends inclusive."""
-    bounds = {name: (t0, t1) for name, t0, t1 in PEAK_PERIODS}
-    t0, t1 = bounds[period]
-    return time_slice(df, f"{day} {t0}", f"{day} {t1}", col)
-
-
 def way_deviation_change(matched: DataFrame, start=DEFAULT_SLICE[0], end=DEFAULT_SLICE[1]) -> DataFrame:
     """Deviation gained by each run across each road span it drove in the slice.
 
@@ -161,17 +154,18 @@ def cumulative_delay(changes: DataFrame) -> DataFrame:
 def way_deviation_daily(matched: DataFrame, edges: DataFrame) -> DataFrame:
     """Per scheduled trip, day and way: deviation at entry and exit and the lines driven.
 
-    Several runs of one trip on one day merge.  Edge lines are attached before the
-    grouping, from the small edge table, so the grouping is the only shuffle of rows.
+    Several runs of one trip on one day merge.  Rows are grouped with the numbers of their
+    edges only; each distinct edge then gets its line once, in the same partitioning.
     """
-    e = edges.select("shape_id", "edge_seq_num", F.col("the_geom").alias("_line"))
-    rows = matched.where(F.col("way_id").isNotNull()).join(e, ["shape_id", "edge_seq_num"], "left")
-    at = F.struct("datetime", "edge_seq_num", "deviation")
-    g = (rows.groupBy("scheduled_trip_id", F.to_date("datetime").alias("trip_date"), "way_id")
-         .agg(F.min(at).alias("_f"), F.max(at).alias("_l"),
-              F.array_sort(F.collect_set(F.struct("edge_seq_num", "shape_id", "_line"))).alias("_lines")))
-    return g.select("scheduled_trip_id", "trip_date", "way_id",
-                    F.col("_f.deviation").alias("way_start_deviation"),
+    keys = ["scheduled_trip_id", "trip_date", "way_id"]
+    at, edge = F.struct("datetime", "edge_seq_num", "deviation"), F.struct("edge_seq_num", "shape_id")
+    driven = (matched.where(F.col("way_id").isNotNull()).withColumn("trip_date", F.to_date("datetime")).groupBy(*keys)
+              .agg(F.min(at).alias("_f"), F.max(at).alias("_l"), F.collect_set(edge).alias("_edges")))
+    lines = edges.select("shape_id", "edge_seq_num", F.col("the_geom").alias("_line"))
+    each = driven.select(*keys, "_f", "_l", F.inline("_edges")).join(lines, ["shape_id", "edge_seq_num"], "left")
+    g = each.groupBy(*keys).agg(F.any_value("_f").alias("_f"), F.any_value("_l").alias("_l"),
+                                F.array_sort(F.collect_list(F.struct("edge_seq_num", "shape_id", "_line"))).alias("_lines"))
+    return g.select(*keys, F.col("_f.deviation").alias("way_start_deviation"),
                     F.col("_l.deviation").alias("way_end_deviation"),
                     (F.col("_l.deviation") - F.col("_f.deviation")).alias("deviation_change"),
                     F.transform("_lines", lambda x: x["_line"]).alias("way_geom"))
