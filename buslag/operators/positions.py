@@ -207,6 +207,29 @@ def route_delay_summary(gains: DataFrame) -> DataFrame:
                  F.count_if(F.col("gain") > 0).alias("n_late_runs")))
 
 
+def layover_recovery(pings: DataFrame, trips: DataFrame, longest_min: float = 60.0) -> DataFrame:
+    """Lateness that buses shed between two trips, by route and direction of the earlier trip and hour of its end.
+
+    A layover lies between two successive runs of one bus that the timetable parts by at most
+    ``longest_min`` minutes.  Only pings with a deviation count.
+    """
+    lines = trips.select("scheduled_trip_id", "transit_system", "route_id", "direction_id")
+    runs = (pings.where("deviation IS NOT NULL").groupBy(*RUN_KEY)
+            .agg(F.min_by("deviation", "datetime").alias("first_deviation"),
+                 F.max_by(F.struct("trip_end_time", "deviation"), "datetime").alias("_last"))
+            .select(*RUN_KEY, "first_deviation", F.col("_last.trip_end_time").alias("trip_end_time"), F.col("_last.deviation").alias("late_in"))
+            .join(lines, "scheduled_trip_id"))
+    bus = Window.partitionBy("transit_system", "vehicle_id").orderBy("trip_start_time", "scheduled_trip_id")
+    layovers = (runs.withColumn("late_out", F.lead("first_deviation").over(bus))
+                .withColumn("planned_min", seconds_between(F.col("trip_end_time"), F.lead("trip_start_time").over(bus)) / 60)
+                .where(F.col("planned_min").between(0, longest_min)))
+    means = layovers.groupBy("transit_system", "route_id", "direction_id", F.hour("trip_end_time").alias("hour")).agg(
+        F.count("*").alias("n_layovers"), F.avg("planned_min").alias("planned_min"), F.avg("late_in").alias("late_in"),
+        F.avg("late_out").alias("late_out"), F.count_if(F.col("planned_min") < F.col("late_in")).alias("n_too_short"))
+    return means.select("transit_system", "route_id", "direction_id", "hour", "n_layovers", "planned_min", "late_in", "late_out",
+                        (F.col("late_in") - F.col("late_out")).alias("recovered"), "n_too_short")
+
+
 def route_vehicles_approx(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buses per route and hour (HyperLogLog++ sketch)."""
     return (reports.where(F.col("route_short_name").isNotNull())

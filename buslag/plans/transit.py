@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslag.operators import arrivals, delay, forecast, layers, mapmatch, matching, network, positions, service, shapes
+from buslag.operators import arrivals, delay, forecast, layers, mapmatch, matching, network, positions, service, shapes, transfers
 from buslag.sources import payloads, schedule, shapefile, steps, traces
 from buslag.session import broadcast_if_small, materialize
 from buslag.schemas import PING_KEY
@@ -70,6 +70,14 @@ class TransitData(Sources):
         calendars = (schedule.schedule_table(self.table("schedule_files"), name) for name in ("calendar", "calendar_dates"))
         return service.due_trips(self.trips, service.running_services(*calendars, SERVICE_DAY))
 
+    @cached_property
+    def due_calls(self) -> DataFrame:
+        return transfers.due_calls(self.planned_calls, self.due_trips)
+
+    @cached_property
+    def actual_calls(self) -> DataFrame:
+        return transfers.actual_calls(self.stop_arrivals, SERVICE_DAY)
+
     @cached_property
     def trip_delivery(self) -> DataFrame:
         named = self.vehicle_reports.select("scheduled_trip_id").union(
@@ -434,6 +442,12 @@ def schedule_load(spark, data_dir):
     return schedule.stop_times(read_stored(spark, data_dir, "schedule_files"))
 
 
+def schedule_audit(spark, data_dir):
+    """Schedule values that name a route, calendar, trip, stop or agency the feed lacks."""
+    d = _data(spark, data_dir)
+    return schedule.schedule_audit(d.table("schedule_files"), d.trips, d.stops)
+
+
 def stop_arrivals(spark, data_dir):
     """When each bus reached each stop of its trip, and how many seconds late."""
     return _data(spark, data_dir).stop_arrivals
@@ -456,6 +470,24 @@ def excess_wait(spark, data_dir):
     return service.excess_wait(d.stop_arrivals, d.planned_calls, d.due_trips, d.reduced_trips, SERVICE_DAY)
 
 
+def layover_recovery(spark, data_dir):
+    """Lateness shed between two trips of a bus, by route and hour."""
+    d = _data(spark, data_dir)
+    return positions.layover_recovery(d.all_pings, d.reduced_trips)
+
+
+def missed_connections(spark, data_dir):
+    """Timetabled changes between routes, and how many of them riders missed."""
+    d = _data(spark, data_dir)
+    return transfers.missed_connections(d.due_calls, d.actual_calls, d.reduced_trips, d.stops)
+
+
+def reach_loss(spark, data_dir):
+    """Stops within half an hour of each stop in the morning rush, as planned and as buses ran."""
+    d = _data(spark, data_dir)
+    return transfers.reach_loss(d.due_calls, d.actual_calls, d.stops)
+
+
 def span_speeds(spark, data_dir):
     """Mean bus speed on each road span by hour."""
     d = _data(spark, data_dir)

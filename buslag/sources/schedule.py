@@ -56,3 +56,36 @@ def stop_times(files: DataFrame) -> DataFrame:
             .withColumns({f"{c}_seconds": clock_seconds(c) for c in ("arrival_time", "departure_time")})
             .select("transit_system", "trip_id", "arrival_time", "arrival_time_seconds", "departure_time", "departure_time_seconds",
                     "stop_id", "stop_sequence", "stop_headsign", "pickup_type", "drop_off_type", "shape_dist_traveled"))
+
+
+# Columns that name rows of other tables: the checked column and the tables and columns that must hold its values.
+REFERENCES = {
+    "trips.route_id": ["routes.route_id"],
+    "trips.service_id": ["calendar.service_id", "calendar_dates.service_id"],
+    "stop_times.trip_id": ["trips.trip_id"],
+    "stop_times.stop_id": ["stops.stop_id"],
+    "routes.agency_id": ["agency.agency_id"],
+}
+
+
+def schedule_audit(files: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Values of the schedule that name a row which the same system lacks, and how many rows hold them.
+
+    Values are counted before they are looked up, so the long stop_times table only sends one row per
+    value and task through the shuffle.  NULL values name nothing and aren't reported.
+    """
+    stored = {"trips": trips, "stops": stops}
+
+    def values(place: str) -> DataFrame:
+        name, column = place.split(".")
+        table = stored[name] if name in stored else schedule_table(files, name)
+        return table.select("transit_system", F.col(column).alias("missing_value")).where("missing_value IS NOT NULL")
+
+    found = None
+    for check, places in REFERENCES.items():
+        held = values(check).groupBy("transit_system", "missing_value").agg(F.count("*").alias("n_rows"))
+        for place in places:
+            held = held.join(values(place), ["transit_system", "missing_value"], "left_anti")
+        missing = held.select("transit_system", F.lit(check).alias("check_name"), "missing_value", "n_rows")
+        found = missing if found is None else found.unionByName(missing)
+    return found
