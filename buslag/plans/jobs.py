@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from buslag.operators import delay, layers, matching, network, positions, service, shapes
 from buslag.schemas import PING_KEY, RUN_KEY
 from buslag.session import fresh_dir, materialize
-from buslag.sources import gtfs, schedule, traces
+from buslag.sources import gtfs, payloads, schedule, traces
 
 log = logging.getLogger("buslag.jobs")
 
@@ -139,8 +139,9 @@ def position_ingest_job(spark: SparkSession, reports: DataFrame, out: str) -> Da
         bad = materialize(bad.subtract(stored.select(bad.columns)))
     write_table(bad, quarantine_path, mode="append")
 
-    # A run belongs to one service date, so only the runs of touched dates are summed up again.
-    dates = F.broadcast(changed.select("service_date").distinct())
+    # A run belongs to one service date, so only the runs of delivered dates are summed up again: also
+    # those without changes, as an earlier call may have been stopped before it got here.
+    dates = F.broadcast(fresh.select("service_date").distinct())
     touched = spark.read.parquet(pings_path).join(dates, "service_date", "left_semi")
     write_table(positions.service_date(positions.runs_of(touched)), runs_path, partition_by=("service_date",))
     collisions = positions.run_id_collisions(spark.read.parquet(runs_path)).count()
@@ -219,8 +220,82 @@ def match_job(spark: SparkSession, pings: DataFrame, trips: DataFrame, edges: Da
     return rows
 
 
+def run_signatures(pings: DataFrame, trips: DataFrame, edges: DataFrame, lengths: DataFrame) -> DataFrame:
+    """One ``signature`` per run of a known trip; it differs once a ping, the trip or its shape's edges do."""
+    digest = lambda df: F.bit_xor(F.xxhash64(*sorted(df.columns)))
+    lines = edges.groupBy("shape_id").agg(digest(edges).alias("_edges")).join(lengths, "shape_id", "full")
+    known = trips.select("scheduled_trip_id", "shape_id", F.xxhash64(*sorted(trips.columns)).alias("_trip")).join(lines, "shape_id", "left")
+    runs = pings.groupBy(*RUN_KEY).agg(digest(pings).alias("_pings"), F.count("*").alias("_n")).join(known, "scheduled_trip_id")
+    return runs.select(*RUN_KEY, F.xxhash64("_pings", "_n", "_trip", "_edges", F.round("length_km", 6)).alias("signature"))
+
+
+def rematch_job(spark: SparkSession, pings: DataFrame, trips: DataFrame, edges: DataFrame, lengths: DataFrame, out: str) -> DataFrame:
+    """Match whole runs that are new or whose inputs changed since their last match; return all matched rows.
+
+    The table ``day_matched`` holds each run's rows with the signature of what they were made from,
+    or one row without a run id if matching gives none.  Rows and signatures are thus
+    written in one step, and a stopped job finds what is left to do.  ``pings`` are the whole service
+    dates to look at, with their ``service_date``; days without changes aren't rewritten.
+    """
+    path = os.path.join(out, "day_matched")
+    plain = pings.drop("service_date", "poll_id")
+    current = materialize(positions.service_date(run_signatures(plain, trips, edges, lengths)))
+    stored = _read_or_none(spark, path)
+    todo = current
+    if stored is not None:
+        todo = materialize(current.join(stored.select(*RUN_KEY, "signature").distinct(), [*RUN_KEY, "signature"], "left_anti"))
+    rows = matching.match_runs(plain.join(todo.select(*RUN_KEY), RUN_KEY, "left_semi"), trips, edges, lengths)
+    fresh = todo.join(rows, RUN_KEY, "left")
+    if stored is not None:
+        kept = stored.join(F.broadcast(todo.select("service_date").distinct()), "service_date", "left_semi").join(todo.select(*RUN_KEY), RUN_KEY, "left_anti")
+        # Complete in the checkpoint folder before any stored day is replaced.
+        fresh = materialize(kept.select(fresh.columns).unionByName(fresh))
+    if stored is None or not fresh.isEmpty():
+        write_table(fresh, path, partition_by=("service_date",))
+    log.info("matched %s runs anew", todo.count())
+    return spark.read.parquet(path).where("run_id IS NOT NULL").select(rows.columns)
+
+
 # Delay -------------------------------------------------------------------------
 
+def delay_day_job(spark: SparkSession, reports: DataFrame, polls: DataFrame, trips: DataFrame, shapes_df: DataFrame,
+                  responses: DataFrame, roads: DataFrame, out: str) -> DataFrame:
+    """Build a service day's delay tables from raw inputs, up to the spans that add most delay in each rush.
+
+    ``reports`` are flattened reports and ``polls`` raw poll bodies; where both of one delivery hold a
+    bus in a poll, the flattened report counts.  Deliveries may come in any order, overlap or repeat, and a job that
+    was stopped anywhere is simply started again: each step only adds what its table lacks or
+    replaces a table that follows from stored ones.  Returns the ranked spans.
+    """
+    def store(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, os.path.join(out, name))
+        return spark.read.parquet(os.path.join(out, name))
+
+    def tell(name: str) -> DataFrame:
+        table = spark.read.parquet(os.path.join(out, name))
+        log.info("%s: %s rows", name, table.count())
+        return table
+
+    rejects = payloads.payload_rejects(polls)
+    known = _read_or_none(spark, os.path.join(out, "payload_rejects"))
+    write_table(rejects if known is None else materialize(rejects.select(known.columns).subtract(known)),
+                os.path.join(out, "payload_rejects"), mode="append")
+    parsed = payloads.positions_parse(polls).join(reports.select("poll_id", "vehicle_id").distinct(), ["poll_id", "vehicle_id"], "left_anti")
+    delivered = materialize(reports.unionByName(parsed.select(reports.columns)))
+    position_ingest_job(spark, delivered, out)
+    for name in ("payload_rejects", "report_quarantine", "runs"):
+        tell(name)
+
+    reduced = store(matching.reduce_trips(trips), "trips_reduced")
+    edge_build_job(spark, responses, roads, out)
+    dates = positions.service_date(delivered.where("trip_start_time IS NOT NULL")).select("service_date").distinct()
+    pings = tell("pings").join(F.broadcast(dates), "service_date", "left_semi")
+    rematch_job(spark, pings, reduced, tell("edges"), shapes.shape_lengths(shapes.shape_lines(shapes_df)), out)
+    matched = tell("day_matched").where("run_id IS NOT NULL")
+    store(delay.peak_way_hotspots(matched, roads), "peak_way_hotspots")
+    return tell("peak_way_hotspots")
+
+
 def delay_job(spark: SparkSession, matched: DataFrame, roads: DataFrame, edges: DataFrame, out: str,
               start=delay.DEFAULT_SLICE[0], end=delay.DEFAULT_SLICE[1]) -> None:
     """Write the way and edge deviation change tables, the ranked spans with lines,

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslag.operators import arrivals, delay, forecast, layers, mapmatch, matching, network, positions, service, shapes, transfers
+from buslag.plans import jobs
 from buslag.sources import payloads, schedule, shapefile, steps, traces
-from buslag.session import broadcast_if_small, materialize
+from buslag.session import broadcast_if_small, fresh_dir, materialize
 from buslag.schemas import PING_KEY
 from buslag.sources.tables import Sources
 
@@ -371,6 +372,12 @@ def peak_way_hotspots(spark, data_dir):
     return delay.peak_way_hotspots(d.matched, d.roads)
 
 
+def delay_day_build(spark, data_dir):
+    """Ranked spans of each rush, built from all raw inputs by the day's job in a folder of its own."""
+    d = _data(spark, data_dir)
+    return jobs.delay_day_job(spark, d.vehicle_reports, d.poll_payloads, d.trips, d.shapes, d.trace_responses, d.roads, fresh_dir(spark, "delay-day"))
+
+
 def route_way_hotspots(spark, data_dir):
     d = _data(spark, data_dir)
     return delay.route_way_hotspots(d.way_changes(), d.reduced_trips)
