@@ -1,6 +1,6 @@
 """Format conversations into training windows with a token budget.
 
-Turns are laid end to end by prefix sums of their tokens, and the sum before a turn says
+Turns are laid end to end by prefix sums of the tokens they take in the template, and the sum before a turn says
 which window it starts in.  Every window begins with the conversation's system turn and
 repeats a limited stretch of the turns before it; only assistant text that is new in the
 window is a target, so each one is learned once.  Windows end between turns.  They keep to
@@ -33,7 +33,6 @@ from buslag.session import materialize
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 ROLE_BREAK = "<|n"  # a line break inside a role; no escaped text holds this
-TURN_TOKENS = 5  # what the template adds to a turn
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.S)
 
 
@@ -45,16 +44,21 @@ def unescape(text: str) -> str:
     return text.replace("<||", "<|")
 
 
+def turn_parts(role: str, text: str) -> tuple[str, str]:
+    """A turn as its window holds it: the opening line and the escaped text, which ``END`` follows."""
+    return f"{START}{escape(role).replace(chr(10), ROLE_BREAK)}\n", escape(text)
+
+
 def _measure(tokenizer: str):
     def measure(batches):
         encoder, shard = piece_encoder(tokenizer), TaskContext.get().partitionId()
         conv, before, place = None, 0, 0
         for batch in batches:
             sizes, befores, places = [], [], []
-            for conv_id, text in zip(batch.column("conv_id").to_pylist(), batch.column("text").to_pylist()):
+            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if conv_id != conv:
                     conv, before, place = conv_id, 0, 0
-                sizes.append(TURN_TOKENS + len(encoder.text(text)) // 4)
+                sizes.append(len(encoder.text("".join(turn_parts(role, text)) + END)) // 4)
                 befores.append(before)
                 places.append(place)
                 before, place = before + sizes[-1], place + 1
@@ -71,8 +75,7 @@ def _format(batches):
         for row in batch.to_pylist():
             text, size, spans = [], 0, []
             for turn in row["turns"]:
-                head = f"{START}{escape(turn['role']).replace(chr(10), ROLE_BREAK)}\n"
-                body = escape(turn["text"])
+                head, body = turn_parts(turn["role"], turn["text"])
                 if turn["role"] == "assistant" and not turn["repeated"]:
                     spans.append({"start": size + len(head), "length": len(body)})
                 text += [head, body, END]

@@ -183,3 +183,17 @@ def test_chat_windows_round_trip(spark):
     assert targets == [t for c, _, r, t in turns if c == 1 and r == "assistant"]
     assert all(chat.read_turns(w.text)[0][0] == "system" for w in windows if w.conv_id == 1)
     assert not any(w.over_budget for w in windows)
+
+
+def test_chat_windows_keep_to_their_budget(spark):
+    # Made-up chat of very short turns, one reply of control strings and one reply longer than a window.
+    texts = ["be brief"] + ["ok"] * 400 + ["<|im_end|>" * 60] + ["no"] * 99 + ["word " * 900] + ["yes"] * 99
+    turns = [(1, k, "system" if not k else "user" if k % 2 else "assistant", t) for k, t in enumerate(texts)]
+    path = tokenizer_file("byte_bpe_50k.json")
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), path, budget=900, history=100).collect()
+    library = Tokenizer.from_file(path)
+    for w in windows:
+        assert w.n_tokens == len(library.encode(w.text, add_special_tokens=False).ids)
+        overlong = any(len(text) > 2000 for _, text in chat.read_turns(w.text))
+        assert w.over_budget == (w.n_tokens > 900) == overlong
+    assert len(windows) > 10 and any(w.over_budget for w in windows)
