@@ -141,3 +141,15 @@ def test_unknown_trips_are_excluded_and_partitioning_does_not_matter(spark):
     assert {r.scheduled_trip_id for r in a.collect()} == {1}
     pct = [r.trip_dist_pct for r in a.orderBy("datetime", "edge_seq_num").collect()]
     assert pct[-1] == pytest.approx(0.4)
+
+
+def test_candidates_stay_where_the_join_left_them(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = matching.nearest_edges(pings_df(spark, [on_edge(2)]), trips_df(spark), edges_df(spark))
+        plan = near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Pings meet their trip, then the segments of their cell; each join shuffles both of its sides once.
+    assert plan.count("Exchange hashpartitioning") == 4
