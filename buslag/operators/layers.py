@@ -50,13 +50,17 @@ def route_layers(route_id: str, trips: DataFrame, lines: DataFrame, decoded: Dat
     return as_text(planned).unionByName(as_text(matched)).unionByName(as_text(ping_rows))
 
 
+def street_ways(roads: DataFrame, street: str) -> DataFrame:
+    """Ways with one street name, which matches after trimming blanks, ignoring case."""
+    return roads.where(F.lower(F.trim("name")) == street.strip().lower()).select("way_id")
+
+
 def road_trajectories(snapped: DataFrame, pings: DataFrame, roads: DataFrame, street: str) -> DataFrame:
     """Time-ordered positions of every run on the roads with one street name.
 
-    The name matches after trimming blanks, ignoring case.  Each group is one run
-    on one way, so the collected point list stays small.
+    Each group is one run on one way, so the collected point list stays small.
     """
-    ways = roads.where(F.lower(F.trim("name")) == street.strip().lower()).select("way_id")
+    ways = street_ways(roads, street)
     rows = (snapped.where(F.col("interp") == 0).join(ways, "way_id", "left_semi")
             .select(*RUN_KEY, "datetime", "way_id"))
     pos = pings.select(*RUN_KEY, "datetime", "lon", "lat", "deviation")
