@@ -112,3 +112,17 @@ def test_riders_walk_once_after_a_ride(spark):
     got = {r.stop_id: (r.n_planned, r.n_actual) for r in transfers.reach_loss(planned, actual, stops).collect()}
     # From x: a by bus, b on foot, d by the later bus; c lies 200 m from d, but the time is up.  From b: y and d.
     assert got == {"x": (3, 0), "a": (0, 0), "b": (2, 0), "y": (0, 0), "d": (0, 0), "c": (0, 0)}
+
+
+def test_passes_keep_numbers_only_and_follow_the_clock(spark, monkeypatch):
+    # A made-up bus whose clock goes back after its first stop, so that only riders from a get to b.
+    schema = "transit_system string, scheduled_trip_id long, stop_sequence int, stop_id string, at double"
+    planned = spark.createDataFrame([("m", 1, 1, "x", 28900.0), ("m", 1, 2, "a", 28850.0), ("m", 1, 3, "b", 28870.0)], schema)
+    actual = spark.createDataFrame([], schema + ", trip_start_time timestamp_ntz, vehicle_id string")
+    stops = spark.createDataFrame([("m", "x", None, None)], "transit_system string, stop_id string, stop_lon double, stop_lat double")
+    stored, materialize = [], transfers.materialize
+    monkeypatch.setattr(transfers, "materialize", lambda df: stored.append(dict(df.dtypes)) or materialize(df))
+    got = {r.stop_id: r.n_planned for r in transfers.reach_loss(planned, actual, stops).collect()}
+    assert got == {"x": 0, "a": 1, "b": 0}
+    passes = [types for types in stored if "on_foot" in types]
+    assert len(passes) > 1 and all(set(types.values()) <= {"bigint", "double", "boolean"} for types in passes)
