@@ -144,6 +144,28 @@ def test_quality_threshold_is_a_quantile_of_unseen_trusted_text(spark):
     assert sum(judged[k] for k in range(500, 1000)) >= 480
 
 
+def ordered_and_scrambled(pick: random.Random, ordered: int, scrambled: int) -> list[tuple[int, str, str]]:
+    """Made-up texts in which each word has two successors; the last ones hold such words in random order."""
+    words = sorted({"".join(pick.choices(SYLLABLES, k=3)) for _ in range(60)})
+    after = {w: pick.sample(words, 2) for w in words}
+    rows = []
+    for k in range(ordered + scrambled):
+        text = [pick.choice(words)]
+        while len(text) < 80:
+            text.append(pick.choice(after[text[-1]]))
+        if k >= ordered:
+            pick.shuffle(text)
+        rows.append((k, " ".join(text), "en"))
+    return rows
+
+
+def test_quality_sees_the_order_of_words(spark):
+    docs = spark.createDataFrame(ordered_and_scrambled(random.Random(12), 300, 20), "doc_id long, text string, lang string")
+    judged = {r.doc_id: r.accepted for r in quality.judge(docs, docs.filter("doc_id < 200")).collect()}
+    assert not any(judged[k] for k in range(300, 320))
+    assert sum(judged[k] for k in range(300)) >= 290
+
+
 def test_mixing_reaches_targets(spark):
     pick = random.Random(5)
     rows = [(k, prose(pick, 40) if k % 4 else " ".join(f"z{pick.randint(0, 50)}" for _ in range(40)), "s", "b" if k % 4 else "a")
