@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from buslag.llm import (chat, collisions, covertree, htmltext, lexicon, mixing, neardup, quality, tokencount,
                         tokenfiles)
 from buslag.llm.wordids import tokenizer_file
@@ -166,6 +167,14 @@ def test_quality_sees_the_order_of_words(spark):
     assert sum(judged[k] for k in range(300)) >= 290
 
 
+def test_first_pipeline_stage_drops_scrambled_text(spark, tmp_path):
+    docs = spark.createDataFrame(ordered_and_scrambled(random.Random(13), 300, 20), "doc_id long, text string, lang string")
+    docs.filter("doc_id < 200").selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path))
+    found = {r.doc_id for r in kept.collect()}
+    assert kept.columns == docs.columns and len(found) >= 290 and max(found) < 300
+
+
 def test_mixing_reaches_targets(spark):
     pick = random.Random(5)
     rows = [(k, prose(pick, 40) if k % 4 else " ".join(f"z{pick.randint(0, 50)}" for _ in range(40)), "s", "b" if k % 4 else "a")
