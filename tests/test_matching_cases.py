@@ -153,3 +153,10 @@ def test_candidates_stay_where_the_join_left_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Pings meet their trip, then the segments of their cell; each join shuffles both of its sides once.
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_no_task_gathers_the_candidates_of_its_pings(spark):
+    near = matching.nearest_edges(pings_df(spark, [on_edge(2)]), trips_df(spark), edges_df(spark))
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    # The nearest edge is chosen within each joined row; only the network below the join is aggregated.
+    assert "LeftOuter" in plan and "Aggregate" not in plan.split("LeftOuter")[0]
