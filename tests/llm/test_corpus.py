@@ -1,7 +1,9 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy."""
 
+import gc
 import hashlib
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -12,6 +14,7 @@ import corpus_pipeline
 from buslag.llm import (chat, collisions, covertree, htmltext, lexicon, mixing, neardup, quality, tokencount,
                         tokenfiles)
 from buslag.llm.wordids import tokenizer_file
+from buslag.session import release_finished
 
 SYLLABLES = "an be co du er fi go ha in jo ka lu me no ou pa ri sa to us".split()
 # Invented text with odd white space, control strings and letters.
@@ -228,3 +231,16 @@ def test_chat_windows_keep_to_their_budget(spark):
         overlong = any(len(text) > 2000 for _, text in chat.read_turns(w.text))
         assert w.over_budget == (w.n_tokens > 900) == overlong
     assert len(windows) > 10 and any(w.over_budget for w in windows)
+
+
+def test_releasing_lets_go_of_finished_plans(spark):
+    gc.disable()  # only the call itself may collect
+    try:
+        table = spark.range(3)
+        table.count()
+        handle = weakref.ref(table._jdf)
+        del table
+        release_finished(spark)
+        assert handle() is None
+    finally:
+        gc.enable()
