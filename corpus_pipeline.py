@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from buslag.llm import lexicon, mixing, neardup, quality
 from buslag.llm.queries import language_mix, table, trusted_documents
 from buslag.llm.wordids import tokenizer_file
-from buslag.session import fresh_dir
+from buslag.session import fresh_dir, shuffles_deleted
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,6 +53,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs, root = table(spark, folder, "documents"), fresh_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"
-        stage(spark, docs, folder).write.parquet(path)
+        result = stage(spark, docs, folder)
+        with shuffles_deleted(spark):
+            result.write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
